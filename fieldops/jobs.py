@@ -11,11 +11,16 @@ Jobs that write output put it in a new folder under the session's shared working
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.operators import collection_reports as cr
+from fieldops.operators import normalize
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
+from fieldops.plans import sync
+from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA
+from fieldops.session import run_folder
 from fieldops.sources import tables
 
 
@@ -152,3 +157,96 @@ def delivery_detail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 def delivery_fill_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.fill_coefficients(tables.read_deliveries(spark, data_dir))
+
+
+# Cleaning ----------------------------------------------------------------------------------
+
+
+def collection_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed collection as one typed row of the 23 form-derived columns."""
+    return normalize.normalize_collections(tables.read_collection_landings(spark, data_dir))
+
+
+def delivery_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed delivery as one typed row of the 16 form-derived columns."""
+    return normalize.normalize_deliveries(tables.read_delivery_landings(spark, data_dir))
+
+
+def collection_geopoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.collection_geopoints(tables.read_collection_landings(spark, data_dir))
+
+
+def delivery_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.delivery_tonnage(tables.read_delivery_landings(spark, data_dir))
+
+
+def delivery_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.delivery_dwell_times(tables.read_delivery_landings(spark, data_dir))
+
+
+def collection_place_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.collection_place_labels(tables.read_collection_landings(spark, data_dir))
+
+
+def delivery_receipt_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.delivery_receipt_urls(tables.read_delivery_landings(spark, data_dir))
+
+
+# Sync --------------------------------------------------------------------------------------
+
+
+def collection_sync(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge all collection landings into the stored table; returns the new version as written."""
+    target = target_dir or run_folder(spark, "collection_sync")
+    result = sync.sync_collections(
+        spark, tables.read_collection_landings(spark, data_dir), tables.read_collections(spark, data_dir), target
+    )
+    if result.table_path is None:
+        return tables.read_collections(spark, data_dir)
+    return spark.read.schema(COLLECTION_SCHEMA).parquet(result.table_path)
+
+
+def delivery_sync(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge all delivery landings into the stored table; returns the new version as written."""
+    target = target_dir or run_folder(spark, "delivery_sync")
+    result = sync.sync_deliveries(
+        spark, tables.read_delivery_landings(spark, data_dir), tables.read_deliveries(spark, data_dir), target
+    )
+    if result.table_path is None:
+        return tables.read_deliveries(spark, data_dir)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(result.table_path)
+
+
+def keyless_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine landings of both forms that carry no usable key; returns the written rows."""
+    out = out_dir or run_folder(spark, "keyless_submissions")
+    parts = []
+    for form, reader in (("collectes", tables.read_collection_landings), ("livraisons", tables.read_delivery_landings)):
+        parts.append(
+            sync.keyless(reader(spark, data_dir)).select(
+                F.lit(form).alias("form"),
+                "landing_id",
+                "page_file",
+                "page_pos",
+                "fetched_at",
+                F.lit("no key").alias("reason"),
+            )
+        )
+    parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def collection_conform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored collection table in the current 24-column layout, written as a new table."""
+    out = out_dir or run_folder(spark, "collection_conform")
+    source = tables.read_stored_or_empty(spark, tables.table_path(data_dir, tables.COLLECTIONS), COLLECTION_SCHEMA)
+    tables.conform_collections(source).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(COLLECTION_SCHEMA).parquet(out)
+
+
+def delivery_conform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored delivery table in the current 17-column layout, written as a new table."""
+    out = out_dir or run_folder(spark, "delivery_conform")
+    source = tables.read_stored_or_empty(spark, tables.table_path(data_dir, tables.DELIVERIES), DELIVERY_SCHEMA)
+    tables.conform_deliveries(source).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(out)

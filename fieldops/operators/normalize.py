@@ -142,14 +142,16 @@ def delivery_columns() -> list[Column]:
     ]
 
 
-def normalize_collections(landings: DataFrame) -> DataFrame:
-    """One typed row per collection landing: landing_id plus the 23 form-derived columns."""
-    return landings.select(F.col("landing_id"), *collection_columns())
+def normalize_collections(landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per collection landing: landing_id, the landing columns in `keep`, then the
+    23 form-derived columns."""
+    return landings.select(F.col("landing_id"), *keep, *collection_columns())
 
 
-def normalize_deliveries(landings: DataFrame) -> DataFrame:
-    """One typed row per delivery landing: landing_id plus the 16 form-derived columns."""
-    return landings.select(F.col("landing_id"), *delivery_columns())
+def normalize_deliveries(landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per delivery landing: landing_id, the landing columns in `keep`, then the
+    16 form-derived columns."""
+    return landings.select(F.col("landing_id"), *keep, *delivery_columns())
 
 
 def collection_geopoints(landings: DataFrame) -> DataFrame:
