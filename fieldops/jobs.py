@@ -10,15 +10,18 @@ Jobs that write output put it in a new folder under the session's shared working
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.operators import analytics
 from fieldops.operators import collection_reports as cr
-from fieldops.operators import normalize
+from fieldops.operators import normalize, notes, receipts
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
-from fieldops.plans import sync
+from fieldops.plans import export, sync
 from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA
 from fieldops.session import run_folder
 from fieldops.sources import tables
@@ -250,3 +253,123 @@ def delivery_conform(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = tables.read_stored_or_empty(spark, tables.table_path(data_dir, tables.DELIVERIES), DELIVERY_SCHEMA)
     tables.conform_deliveries(source).write.mode("errorifexists").parquet(out)
     return spark.read.schema(DELIVERY_SCHEMA).parquet(out)
+
+
+# Receipts, notes and exports ---------------------------------------------------------------
+
+
+def today_utc() -> dt.datetime:
+    """Midnight UTC of the current day: the default generation time of notes and exports."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return dt.datetime(now.year, now.month, now.day)
+
+
+def receipt_index(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Selected deliveries that have a receipt photo, with their display labels."""
+    return receipts.receipt_index(_deliveries(spark, data_dir, **filters))
+
+
+def receipt_lookup(spark: SparkSession, data_dir: str, labels: list[str] | None = None, **filters) -> DataFrame:
+    """Requested receipt labels (default: all) resolved to one delivery each."""
+    return receipts.receipt_lookup(_deliveries(spark, data_dir, **filters), labels)
+
+
+def receipt_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery with a receipt URL and the outcome of its landed downloads."""
+    return receipts.receipt_download(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+
+
+def receipt_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = tables.read_deliveries(spark, data_dir)
+    downloads = receipts.receipt_download(deliveries, tables.read_receipt_fetches(spark, data_dir))
+    return receipts.receipt_file_names(downloads, deliveries)
+
+
+def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose receipt photo was never downloaded successfully."""
+    return receipts.receipt_backlog(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+
+
+def delivery_notes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One print-ready note record per stored delivery."""
+    return notes.delivery_notes(tables.read_deliveries(spark, data_dir), as_of or today_utc())
+
+
+def delivery_note_register(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Number and name every note, write the register in bulk, and return it as written."""
+    out = out_dir or run_folder(spark, "delivery_note_register")
+    register = notes.note_register(tables.read_deliveries(spark, data_dir), as_of or today_utc())
+    path = export.write_note_register(register, out)
+    written = spark.read.schema(register.schema).json(path)
+    return written.select("id", "note_number", "document_name", "date", "provenance", "tonnage", "observation")
+
+
+def collection_csv_export(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
+) -> DataFrame:
+    """Write the selected collection detail as `collectes_pneus_<yyyyMMdd>.csv`; returns it read back."""
+    out = out_dir or run_folder(spark, "collection_csv_export")
+    rows = cr.collection_detail(_collections(spark, data_dir, **filters)).drop("id")
+    path = export.export_csv(spark, rows, out, "collectes_pneus", as_of or today_utc())
+    return export.read_csv_export(spark, path, rows.schema)
+
+
+def delivery_csv_export(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
+) -> DataFrame:
+    """Write the selected delivery detail as `livraisons_ctt_<yyyyMMdd>.csv`; returns it read back."""
+    out = out_dir or run_folder(spark, "delivery_csv_export")
+    rows = dr.delivery_detail(_deliveries(spark, data_dir, **filters)).drop("id")
+    path = export.export_csv(spark, rows, out, "livraisons_ctt", as_of or today_utc())
+    return export.read_csv_export(spark, path, rows.schema)
+
+
+# Analyses ----------------------------------------------------------------------------------
+
+
+def monthly_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_department_summary(tables.read_collections(spark, data_dir))
+
+
+def supervisor_monthly_ranking(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return analytics.supervisor_monthly_ranking(tables.read_collections(spark, data_dir), k)
+
+
+def commune_tyres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.commune_tyres(tables.read_collections(spark, data_dir))
+
+
+def collected_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.collected_vs_delivered(tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir))
+
+
+def latest_site_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.latest_site_state(tables.read_collections(spark, data_dir))
+
+
+def problem_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.problem_monthly_trend(tables.read_collections(spark, data_dir))
+
+
+def vehicle_fill_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.vehicle_fill_efficiency(tables.read_deliveries(spark, data_dir))
+
+
+def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.geo_grid_density(tables.read_collections(spark, data_dir))
+
+
+def supervisor_treatment_rates(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return analytics.supervisor_treatment_rates(_collections(spark, data_dir, **filters))
+
+
+def department_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.department_weekly_trend(tables.read_collections(spark, data_dir))
+
+
+def dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dwell_quantiles_approx(tables.read_deliveries(spark, data_dir))
+
+
+def approx_distinct_quartiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_quartiers(tables.read_collections(spark, data_dir))
