@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldops.operators import analytics
 from fieldops.operators import collection_reports as cr
-from fieldops.operators import normalize, notes, receipts
+from fieldops.operators import normalize, notes, quality, receipts
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
@@ -373,3 +373,41 @@ def dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_quartiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_quartiers(tables.read_collections(spark, data_dir))
+
+
+# Landing quality ---------------------------------------------------------------------------
+
+_FORMS = (
+    ("collectes", tables.read_collection_landings),
+    ("livraisons", tables.read_delivery_landings),
+)
+
+
+def _both_forms(spark: SparkSession, data_dir: str, measure) -> DataFrame:
+    parts = [measure(reader(spark, data_dir), form) for form, reader in _FORMS]
+    return parts[0].unionByName(parts[1])
+
+
+def collection_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.collection_field_quality(tables.read_collection_landings(spark, data_dir))
+
+
+def delivery_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_field_quality(tables.read_delivery_landings(spark, data_dir))
+
+
+def submission_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    landings = tables.read_collection_landings(spark, data_dir)
+    return quality.submission_versions(normalize.normalize_collections(landings, keep=("payload",)))
+
+
+def repeated_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both_forms(spark, data_dir, quality.repeated_landings)
+
+
+def submission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both_forms(spark, data_dir, quality.submission_latency)
+
+
+def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both_forms(spark, data_dir, quality.sync_run_summary)
