@@ -25,6 +25,7 @@ from fieldops.plans import export, sync
 from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA
 from fieldops.session import run_folder
 from fieldops.sources import tables
+from fieldops.streaming import receipt_stream, sync_stream
 
 
 def _collections(spark, data_dir, start=None, end=None, department=None, state=None) -> DataFrame:
@@ -411,3 +412,86 @@ def submission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_forms(spark, data_dir, quality.sync_run_summary)
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+
+def collection_stream_sync(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """Stream the collection landings into the stored table; returns the current table."""
+    state = state_dir or run_folder(spark, "collection_stream_sync")
+    log = sync_stream.collection_stream_sync(
+        spark,
+        tables.table_path(data_dir, tables.COLLECTION_LANDINGS),
+        tables.read_collections(spark, data_dir),
+        state,
+        **kwargs,
+    )
+    return log.table()
+
+
+def delivery_stream_sync(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """Stream the delivery landings into the stored table; returns the current table."""
+    state = state_dir or run_folder(spark, "delivery_stream_sync")
+    log = sync_stream.delivery_stream_sync(
+        spark,
+        tables.table_path(data_dir, tables.DELIVERY_LANDINGS),
+        tables.read_deliveries(spark, data_dir),
+        state,
+        **kwargs,
+    )
+    return log.table()
+
+
+def daily_totals(table: DataFrame) -> DataFrame:
+    """Daily tyres and rounds of a collection table with the running tyre total."""
+    daily = cr.daily_trend(table.where(F.col("date_collecte").isNotNull()))
+    rounds = table.where(F.col("date_collecte").isNotNull()).groupBy("date_collecte").agg(
+        F.count(F.lit(1)).alias("rounds")
+    )
+    return daily.join(rounds, "date_collecte").select("date_collecte", "pneus", "rounds", "cumul")
+
+
+def collection_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """Daily tyre totals of the merged collection table, refreshed after every micro-batch."""
+    state = state_dir or run_folder(spark, "collection_daily_stream")
+    sync_stream.collection_stream_sync(
+        spark,
+        tables.table_path(data_dir, tables.COLLECTION_LANDINGS),
+        tables.read_collections(spark, data_dir),
+        state,
+        on_batch=sync_stream.refreshed_report("daily_totals", daily_totals),
+        **kwargs,
+    )
+    latest = sync_stream.latest_report(spark, state, "daily_totals")
+    if latest is None:
+        return daily_totals(tables.read_collections(spark, data_dir))
+    return latest.select("date_collecte", "pneus", "rounds", "cumul")
+
+
+def delivery_kpi_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """The six delivery indicators of the merged delivery table, refreshed after every micro-batch."""
+    state = state_dir or run_folder(spark, "delivery_kpi_stream")
+
+    def kpis(table: DataFrame) -> DataFrame:
+        return dr.delivery_kpis(filter_deliveries(table))
+
+    sync_stream.delivery_stream_sync(
+        spark,
+        tables.table_path(data_dir, tables.DELIVERY_LANDINGS),
+        tables.read_deliveries(spark, data_dir),
+        state,
+        on_batch=sync_stream.refreshed_report("kpis", kpis),
+        **kwargs,
+    )
+    latest = sync_stream.latest_report(spark, state, "kpis")
+    return latest if latest is not None else kpis(tables.read_deliveries(spark, data_dir))
+
+
+def receipt_status_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """Per receipt URL download state, kept by a stateful stream over the download attempts."""
+    state = state_dir or run_folder(spark, "receipt_status_stream")
+    receipt_stream.run_receipt_status_stream(
+        spark, tables.table_path(data_dir, tables.RECEIPT_FETCHES), state, **kwargs
+    )
+    return receipt_stream.current_receipt_status(spark, state)
