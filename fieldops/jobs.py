@@ -21,7 +21,7 @@ from fieldops.operators import normalize, notes, quality, receipts
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
-from fieldops.plans import export, sync
+from fieldops.plans import export, reports, sync
 from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA
 from fieldops.session import run_folder
 from fieldops.sources import tables
@@ -495,3 +495,31 @@ def receipt_status_stream(spark: SparkSession, data_dir: str, state_dir: str | N
         spark, tables.table_path(data_dir, tables.RECEIPT_FETCHES), state, **kwargs
     )
     return receipt_stream.current_receipt_status(spark, state)
+
+
+# Whole reports -----------------------------------------------------------------------------
+
+
+def collection_report(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
+) -> DataFrame:
+    """Every part of the collection report for one filter, written together; returns the manifest."""
+    out = out_dir or run_folder(spark, "collection_report")
+    return reports.collection_report(
+        spark, tables.read_collections(spark, data_dir), out, as_of or today_utc(), **filters
+    )
+
+
+def delivery_report(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
+) -> DataFrame:
+    """Every part of the delivery report for one filter, written together; returns the manifest."""
+    out = out_dir or run_folder(spark, "delivery_report")
+    return reports.delivery_report(
+        spark,
+        tables.read_deliveries(spark, data_dir),
+        tables.read_receipt_fetches(spark, data_dir),
+        out,
+        as_of or today_utc(),
+        **filters,
+    )

@@ -50,3 +50,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of `job` under the shared working folder."""
     return os.path.join(checkpoint_dir(spark), "fieldops", job, uuid.uuid4().hex)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the Python data source).
+
+    A zip of the package is added to the session once; clusters that install the package on
+    every node get the same effect without it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_fieldops_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fieldops-pkg-"), "fieldops.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._fieldops_shipped = True

@@ -18,7 +18,6 @@ def spark():
         "fieldops-tests",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g",
         },
