@@ -1,43 +1,10 @@
-"""Column expressions that clean raw form answers.
+"""Column expressions and staged parsers that clean raw form answers.
 
-Every function maps Columns to a Column built only from Spark SQL functions, so cleaning a
-table stays one shuffle-free projection inside whole-stage code generation (the higher-order
-array functions run in the JVM too). None of them can fail on malformed text: invalid input
-gives null or the documented default.
+Everything is built from Spark SQL functions, so cleaning a table stays a shuffle-free chain
+of projections inside whole-stage code generation (higher-order array functions run in the
+JVM too). Nothing fails on malformed text: invalid input gives null or the documented default.
 """
 
-from fieldops.functions.parsing import (
-    WHITESPACE,
-    attachment_url,
-    clock_minutes,
-    clock_text,
-    dwell_minutes,
-    geopoint,
-    multiselect_labels,
-    parse_count,
-    parse_date,
-    parse_decimal,
-    parse_timestamp,
-    python_title,
-    split_words,
-    tonnage_source,
-    utc_date,
-)
+from fieldops.functions.parsing import WHITESPACE, multiselect_labels, python_title, split_words, utc_date
 
-__all__ = [
-    "WHITESPACE",
-    "attachment_url",
-    "clock_minutes",
-    "clock_text",
-    "dwell_minutes",
-    "geopoint",
-    "multiselect_labels",
-    "parse_count",
-    "parse_date",
-    "parse_decimal",
-    "parse_timestamp",
-    "python_title",
-    "split_words",
-    "tonnage_source",
-    "utc_date",
-]
+__all__ = ["WHITESPACE", "multiselect_labels", "python_title", "split_words", "utc_date"]

@@ -1,4 +1,4 @@
-"""Lenient parsers for form answers, written as native Spark column expressions."""
+"""Patterns and single-expression helpers for form answers (see `staged` for the parsers)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldops.codebooks import SEP, literal_map
-from fieldops.schemas import ATTACHMENTS_SCHEMA
 
 # Characters that separate words in form answers: ASCII whitespace, the information
 # separators and the Unicode spaces, as a Java regex character-class body.
@@ -16,7 +15,9 @@ WHITESPACE = (
 )
 _WS = f"[{WHITESPACE}]"
 _WORD = f"[^{WHITESPACE}]+"
+# A whole number: optional sign and ASCII digits, whitespace around.
 _INTEGER = rf"^{_WS}*([+-]?[0-9]+){_WS}*$"
+# A finite decimal number with optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Extended ISO-8601 date-time: date, optional time to the hour, minute, second or fraction,
@@ -25,127 +26,19 @@ _ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?)?([+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
+# Basic ISO-8601 form yyyyMMddTHHmmss, rewritten to the extended form before parsing.
 _BASIC_DATETIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})(.*)$"
 _HAS_OFFSET = r"[T ][0-9]{2}[0-9:.,]*[+-][0-9]{2}(:?[0-9]{2})?$"
 
 
-def _lit(pattern: str) -> Column:
-    return F.lit(pattern)
-
-
-def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, _lit(f"^{_WS}+|{_WS}+$"), "")
+def trim_spaces(c: Column) -> Column:
+    """Text without leading and trailing whitespace (Unicode spaces included)."""
+    return F.regexp_replace(c, F.lit(f"^{_WS}+|{_WS}+$"), "")
 
 
 def split_words(c: Column) -> Column:
     """Whitespace-separated words of a text, empty pieces dropped; empty array for null."""
-    return F.regexp_extract_all(F.coalesce(c, F.lit("")), _lit(_WORD), 0)
-
-
-def parse_count(c: Column, default: int | None = 0) -> Column:
-    """A whole number written as optional sign and ASCII digits, surrounding spaces allowed.
-
-    Decimals ('12.0'), words, digit groupings ('1_000') and values beyond 32 bits give the
-    default; negative counts are kept.
-    """
-    digits = F.regexp_extract(c, _INTEGER, 1)
-    value = F.when(digits != "", digits.try_cast("int"))
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
-def parse_date(c: Column) -> Column:
-    """The first ten characters as a valid year-month-day date, else null.
-
-    Only the ISO order parses: day-first text, a bare year or an impossible day give null.
-    """
-    head = F.substring(c, 1, 10)
-    return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, "yyyy-M-d"))
-
-
-def parse_timestamp(c: Column) -> Column:
-    """An ISO-8601 date-time, with an optional offset or Z, as a UTC timestamp; else null.
-
-    Both the extended form (2025-03-01T08:00:00+02:00) and the basic form (20250301T080000)
-    parse. Values without an offset are read as UTC whatever the session time zone.
-    """
-    text = F.regexp_replace(c, "Z", "+00:00")
-    text = F.regexp_replace(text, _lit(_BASIC_DATETIME), "$1-$2-$3T$4:$5:$6$7")
-    text = F.regexp_replace(text, ",", ".")
-    zoned = F.when(text.rlike(_HAS_OFFSET), text).otherwise(
-        F.when(F.length(text) > 10, F.concat(text, F.lit("+00:00"))).otherwise(
-            F.concat(text, F.lit("T00:00:00+00:00"))
-        )
-    )
-    return F.when(text.rlike(_ISO_DATETIME), zoned.try_cast("timestamp"))
-
-
-def _clock_part(parts: Column, i: int, upper: int) -> Column:
-    piece = F.get(parts, i)
-    value = F.regexp_extract(piece, _INTEGER, 1)
-    number = F.when(value != "", value.try_cast("int"))
-    return F.when((number >= 0) & (number <= upper), number)
-
-
-def clock_minutes(c: Column) -> Column:
-    """Minutes since midnight of a clock time 'H:M[:...]', else null.
-
-    The text is split on ':'; the first two parts must be whole numbers (spaces allowed)
-    giving hour 0-23 and minute 0-59. Seconds, fractions and offsets after the second colon
-    are ignored; '08:30+00:00', '24:00' and '12h30' give null.
-    """
-    parts = F.split(c, ":")
-    hour = _clock_part(parts, 0, 23)
-    minute = _clock_part(parts, 1, 59)
-    return F.when(c != "", hour * 60 + minute)
-
-
-def clock_text(minutes: Column) -> Column:
-    """HH:mm text of minutes since midnight."""
-    return F.when(
-        minutes.isNotNull(),
-        F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int")),
-    )
-
-
-def dwell_minutes(arrival: Column, departure: Column) -> Column:
-    """Departure minus arrival on the same day; null if either is missing or it is negative."""
-    return F.when(departure >= arrival, (departure - arrival).cast("int"))
-
-
-def parse_decimal(c: Column, precision: int = 18, scale: int = 3) -> Column:
-    """A decimal number with a point or a comma, surrounding spaces allowed, else null.
-
-    NaN, infinities, words and numbers too large for the type give null.
-    """
-    text = _trim_ws(F.regexp_replace(c, ",", "."))
-    return F.when(text.rlike(_DECIMAL), text.try_cast(f"decimal({precision},{scale})"))
-
-
-def tonnage_source(payload: Column, keys: tuple[str, ...]) -> Column:
-    """Name of the first of `keys` whose answer is present, non-null and non-empty."""
-    choice = None
-    for key in keys:
-        present = F.length(F.try_element_at(payload, F.lit(key))) > 0
-        choice = F.when(present, F.lit(key)) if choice is None else choice.when(present, F.lit(key))
-    return choice
-
-
-def geopoint(c: Column) -> tuple[Column, Column]:
-    """Latitude and longitude from the first two whitespace tokens of a geopoint.
-
-    Both are null when there are fewer than two tokens or either is not a finite decimal
-    number. There is no range check.
-    """
-    tokens = split_words(c)
-
-    def number(i: int) -> Column:
-        token = F.get(tokens, i)
-        value = F.when(token.rlike(_DECIMAL), token.try_cast("double"))
-        return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-    lat, lon = number(0), number(1)
-    both = lat.isNotNull() & lon.isNotNull()
-    return F.when(both, lat), F.when(both, lon)
+    return F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(_WORD), 0)
 
 
 def python_title(c: Column) -> Column:
@@ -154,7 +47,7 @@ def python_title(c: Column) -> Column:
     'parc 4x4' gives 'Parc 4X4' and "d'eau" gives "D'Eau". Runs of letters and of non-letters
     are cased separately and rejoined.
     """
-    runs = F.regexp_extract_all(c, _lit(r"\p{L}+|\P{L}+"), 0)
+    runs = F.regexp_extract_all(c, F.lit(r"\p{L}+|\P{L}+"), 0)
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
 
 
@@ -174,18 +67,6 @@ def multiselect_labels(c: Column, labels: dict | None = None) -> Column:
     return F.array_join(F.transform(codes, label), SEP)
 
 
-def attachment_url(name: Column, attachments_json: Column) -> Column:
-    """Download URL of the first attachment whose file name contains `name`.
-
-    Its download_url is used when non-empty, else its url. A missing or empty name, an
-    unparsable list or no match gives null. The match is loose: '1.jpg' matches 'u/11.jpg'.
-    """
-    atts = F.from_json(attachments_json, ATTACHMENTS_SCHEMA)
-    hit = F.get(F.filter(atts, lambda a: F.contains(a["filename"], name)), 0)
-    url = F.when(F.length(hit["download_url"]) > 0, hit["download_url"]).otherwise(hit["url"])
-    return F.when(F.length(name) > 0, url)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.functions.parsing import _trim_ws
+from fieldops.functions.parsing import trim_spaces
 from fieldops.operators.receipts import tonnage_text
 
 MISSING = "—"
@@ -15,12 +15,12 @@ _PLACEHOLDERS = ("", "nan", "None", "NaT")
 
 def is_missing(text: Column) -> Column:
     """Null, or text whose trimmed form is empty, 'nan', 'None' or 'NaT'."""
-    return text.isNull() | _trim_ws(text).isin(*_PLACEHOLDERS)
+    return text.isNull() | trim_spaces(text).isin(*_PLACEHOLDERS)
 
 
 def shown(text: Column, default: str = MISSING) -> Column:
     """Trimmed text, or the default when missing."""
-    return F.when(is_missing(text), F.lit(default)).otherwise(_trim_ws(text))
+    return F.when(is_missing(text), F.lit(default)).otherwise(trim_spaces(text))
 
 
 def note_fields(df: DataFrame, as_of) -> list[Column]:
@@ -56,7 +56,7 @@ def delivery_notes(df: DataFrame, as_of) -> DataFrame:
 def note_number(df_id: Column, origin: Column, date: Column) -> Column:
     """The trimmed id's first twelve characters upper-cased; for a blank id
     'BL-<origin's first three, upper-cased>-<ddMMyyyy>'."""
-    raw = _trim_ws(F.coalesce(df_id, F.lit("")))
+    raw = trim_spaces(F.coalesce(df_id, F.lit("")))
     day = F.coalesce(F.date_format(date, "ddMMyyyy"), F.lit("00000000"))
     fallback = F.concat(
         F.lit("BL-"), F.upper(F.substring(F.coalesce(origin, F.lit("CTT")), 1, 3)), F.lit("-"), day

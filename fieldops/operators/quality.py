@@ -20,19 +20,10 @@ from fieldops.codebooks import (
     PROBLEM_LABELS,
     SITE_STATE_LABELS,
 )
-from fieldops.functions import (
-    attachment_url,
-    clock_minutes,
-    geopoint,
-    parse_count,
-    parse_date,
-    parse_decimal,
-    parse_timestamp,
-    utc_date,
-)
-from fieldops.functions.parsing import _trim_ws
-from fieldops.operators.normalize import TONNAGE_KEYS, answer, has_key, submission_id
-from fieldops.functions import tonnage_source
+from fieldops.functions import staged as S
+from fieldops.functions import utc_date
+from fieldops.functions.parsing import _WS
+from fieldops.operators.normalize import TONNAGE_KEYS, has_key, submission_id
 
 # Landing orders are cut into blocks of this many ids for per-id sequence windows.
 SEQUENCE_BLOCK = 1 << 20
@@ -43,11 +34,7 @@ def payload_fingerprint(payload: str = "payload") -> Column:
     return F.sha2(F.to_json(F.array_sort(F.map_entries(F.col(payload)))), 256)
 
 
-def _not_in(value: Column, codes: dict) -> Column:
-    return ~value.isin(*codes)
-
-
-def _quality(landings: DataFrame, checks: list[tuple[str, Column, Column, Column]]) -> DataFrame:
+def _quality(landings: DataFrame, st: S.Stages, checks: list[tuple[str, Column, Column, Column]]) -> DataFrame:
     """One aggregate pass, then one row per field: (field, landings, absent, null_values, invalid)."""
     aggs = [F.count(F.lit(1)).alias("landings")]
     for i, (_, absent, null, invalid) in enumerate(checks):
@@ -56,7 +43,7 @@ def _quality(landings: DataFrame, checks: list[tuple[str, Column, Column, Column
             F.count(F.when(null, 1)).alias(f"n{i}"),
             F.count(F.when(invalid, 1)).alias(f"i{i}"),
         ]
-    one = landings.agg(*aggs)
+    one = st.apply(landings).agg(*aggs)
     rows = F.explode(
         F.array(
             *[
@@ -74,52 +61,85 @@ def _quality(landings: DataFrame, checks: list[tuple[str, Column, Column, Column
     return one.select(rows.alias("r")).select("r.*")
 
 
-def _key_check(key: str, invalid) -> tuple[str, Column, Column, Column]:
-    value = answer(key)
-    return key, ~has_key(key), has_key(key) & value.isNull(), value.isNotNull() & invalid(value)
+def _key_check(st: S.Stages, key: str, unusable) -> tuple[str, Column, Column, Column]:
+    """(field, absent, null, invalid) where `unusable(stages, answer column name)` gives a Column."""
+    value = S.answer(st, key)
+    present = st.add(0, f"_k_{key.encode('utf-8').hex()}", has_key(key))
+    return key, ~F.col(present), F.col(present) & F.col(value).isNull(), F.col(value).isNotNull() & unusable(st, value)
 
 
-def collection_field_quality(landings: DataFrame) -> DataFrame:
-    """Per collection form field: landings lacking it, holding null, or holding an unusable value."""
+def _not_in(codes: dict):
+    return lambda st, v: ~F.col(v).isin(*codes)
+
+
+def _bad_date(st, v):
+    return F.col(S.date(st, v, f"_q_{v}")).isNull()
+
+
+def _bad_timestamp(st, v):
+    return F.col(S.timestamp(st, v, f"_q_{v}")).isNull()
+
+
+def _bad_count(st, v):
+    return F.col(S.count(st, v, f"_q_{v}", default=None)).isNull()
 
-    def gps_bad(v):
-        lat, _ = geopoint(v)
-        return lat.isNull()
 
+def _bad_clock(st, v):
+    return F.col(S.clock(st, v, f"_q_{v}")).isNull()
+
+
+def _bad_gps(st, v):
+    lat, _ = S.geopoint(st, v, f"_q_{v}_lat", f"_q_{v}_lon")
+    return F.col(lat).isNull()
+
+
+def _blank(st, v):
+    return F.regexp_replace(F.col(v), f"^{_WS}+|{_WS}+$", "") == ""
+
+
+def collection_field_quality(landings: DataFrame) -> DataFrame:
+    """Per collection form field: landings lacking it, holding null, or holding an unusable value."""
+    st = S.Stages()
     checks = [
-        _key_check("Date", lambda v: parse_date(v).isNull()),
-        _key_check("start", lambda v: parse_timestamp(v).isNull()),
-        _key_check("end", lambda v: parse_timestamp(v).isNull()),
-        _key_check("departement", lambda v: _not_in(v, DEPARTMENT_LABELS)),
-        _key_check("points_visites", lambda v: parse_count(v, None).isNull()),
-        _key_check("points_traites", lambda v: parse_count(v, None).isNull()),
-        _key_check("pneus_collectes", lambda v: parse_count(v, None).isNull()),
-        _key_check("mode_collecte", lambda v: _not_in(v, MODE_LABELS)),
-        _key_check("etat_site", lambda v: _not_in(v, SITE_STATE_LABELS)),
-        _key_check("type_probleme", lambda v: _not_in(v, PROBLEM_LABELS)),
-        _key_check("gps", gps_bad),
-        _key_check("superviseur_001", lambda v: _trim_ws(v) == ""),
+        _key_check(st, "Date", _bad_date),
+        _key_check(st, "start", _bad_timestamp),
+        _key_check(st, "end", _bad_timestamp),
+        _key_check(st, "departement", _not_in(DEPARTMENT_LABELS)),
+        _key_check(st, "points_visites", _bad_count),
+        _key_check(st, "points_traites", _bad_count),
+        _key_check(st, "pneus_collectes", _bad_count),
+        _key_check(st, "mode_collecte", _not_in(MODE_LABELS)),
+        _key_check(st, "etat_site", _not_in(SITE_STATE_LABELS)),
+        _key_check(st, "type_probleme", _not_in(PROBLEM_LABELS)),
+        _key_check(st, "gps", _bad_gps),
+        _key_check(st, "superviseur_001", _blank),
     ]
-    return _quality(landings, checks)
+    return _quality(landings, st, checks)
 
 
 def delivery_field_quality(landings: DataFrame) -> DataFrame:
     """Per delivery form field (and the resolved weight): absent, null and unusable landings."""
-    source = tonnage_source(F.col("payload"), TONNAGE_KEYS)
-    raw = F.try_element_at(F.col("payload"), source)
-    weight = ("tonnage", source.isNull(), F.lit(False), source.isNotNull() & parse_decimal(raw).isNull())
+    st = S.Stages()
+    source, _, _ = S.tonnage(st, TONNAGE_KEYS, "_q_tonnage")
+    parsed = "_val__q_tonnage"
+    weight = ("tonnage", F.col(source).isNull(), F.lit(False), F.col(source).isNotNull() & F.col(parsed).isNull())
+    attachments = S.answer(st, "_attachments")
+
+    def no_match(st_, v):
+        return F.col(S.attachment(st_, v, attachments, f"_q_{v}")).isNull()
+
     checks = [
-        _key_check("Date", lambda v: parse_date(v).isNull()),
-        _key_check("Provenance", lambda v: _not_in(v, ORIGIN_LABELS)),
-        _key_check("Capacit_m3_ou_tonne", lambda v: _not_in(v, CAPACITY_LABELS)),
-        _key_check("Taux_de_remplissage", lambda v: _not_in(v, FILL_LABELS)),
-        _key_check("Nombre_de_pneus", lambda v: parse_count(v, None).isNull()),
+        _key_check(st, "Date", _bad_date),
+        _key_check(st, "Provenance", _not_in(ORIGIN_LABELS)),
+        _key_check(st, "Capacit_m3_ou_tonne", _not_in(CAPACITY_LABELS)),
+        _key_check(st, "Taux_de_remplissage", _not_in(FILL_LABELS)),
+        _key_check(st, "Nombre_de_pneus", _bad_count),
         weight,
-        _key_check("Heure_d_arriv_e", lambda v: clock_minutes(v).isNull()),
-        _key_check("Heure_de_d_part", lambda v: clock_minutes(v).isNull()),
-        _key_check("Bons_SOCOCIM", lambda v: attachment_url(v, answer("_attachments")).isNull()),
+        _key_check(st, "Heure_d_arriv_e", _bad_clock),
+        _key_check(st, "Heure_de_d_part", _bad_clock),
+        _key_check(st, "Bons_SOCOCIM", no_match),
     ]
-    return _quality(landings, checks)
+    return _quality(landings, st, checks)
 
 
 def count_changes(df: DataFrame, key: str, order: str, value: str, block: int = SEQUENCE_BLOCK) -> DataFrame:
@@ -226,10 +246,12 @@ def latency_bucket(lag: Column) -> Column:
 
 def submission_latency(landings: DataFrame, form: str) -> DataFrame:
     """Ids by days between the form date and their first landing, in buckets."""
-    rows = landings.select(
+    st = S.Stages()
+    date = S.date(st, S.answer(st, "Date"), "_form_date")
+    rows = st.apply(landings).select(
         submission_id().alias("id"),
         "landing_id",
-        F.struct(utc_date(F.col("fetched_at")).alias("day"), parse_date(answer("Date")).alias("date")).alias("f"),
+        F.struct(utc_date(F.col("fetched_at")).alias("day"), F.col(date).alias("date")).alias("f"),
     ).where(F.col("id").isNotNull())
     first = rows.groupBy("id").agg(F.min_by("f", "landing_id").alias("f"))
     lag = F.datediff(F.col("f.day"), F.col("f.date"))
