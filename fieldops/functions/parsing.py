@@ -48,7 +48,9 @@ def python_title(c: Column) -> Column:
     are cased separately and rejoined.
     """
     runs = F.regexp_extract_all(c, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    general = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    # Letters and spaces only: initcap (which starts words after spaces) gives the same result.
+    return F.when(c.rlike(r"^[\p{L} ]*$"), F.initcap(c)).otherwise(general)
 
 
 def multiselect_labels(c: Column, labels: dict | None = None) -> Column:

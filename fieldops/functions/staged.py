@@ -77,9 +77,9 @@ def date(st: Stages, src: str, out: str) -> str:
 
 def timestamp(st: Stages, src: str, out: str) -> str:
     """ISO-8601 date-time (extended or basic form, optional offset or Z) as UTC, else null."""
-    text = F.regexp_replace(F.col(src), "Z", "+00:00")
+    text = F.replace(F.col(src), F.lit("Z"), F.lit("+00:00"))
     text = F.regexp_replace(text, F.lit(_BASIC_DATETIME), "$1-$2-$3T$4:$5:$6$7")
-    text = F.regexp_replace(text, ",", ".")
+    text = F.replace(text, F.lit(","), F.lit("."))
     t = st.add(1, f"_t_{out}", text)
     c = F.col(t)
     zoned = (
@@ -113,7 +113,7 @@ def dwell(arrival: Column, departure: Column) -> Column:
 
 def decimal(st: Stages, src: str, out: str, precision: int = 18, scale: int = 3) -> str:
     """Decimal with point or comma, spaces around; null for NaN, infinities, words, overflow."""
-    text = F.regexp_replace(F.regexp_replace(F.col(src), ",", "."), f"^{_WS}+|{_WS}+$", "")
+    text = F.regexp_replace(F.replace(F.col(src), F.lit(","), F.lit(".")), f"^{_WS}+|{_WS}+$", "")
     t = st.add(3, f"_n_{out}", text)
     return st.add(4, out, F.when(F.col(t).rlike(_DECIMAL), F.col(t).try_cast(f"decimal({precision},{scale})")))
 

@@ -130,17 +130,30 @@ def delivery_stages() -> S.Stages:
     return st
 
 
+def spread(landings: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer partitions than that.
+
+    Cleaning costs CPU per row; a small landing table stored as one row group would otherwise
+    be cleaned by a single task. Inputs with enough splits (any large table) are left as they
+    are, so this never adds a shuffle of a large table.
+    """
+    parallelism = landings.sparkSession.sparkContext.defaultParallelism
+    if landings.rdd.getNumPartitions() < parallelism:
+        return landings.repartition(parallelism)
+    return landings
+
+
 def normalize_collections(landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per collection landing: landing_id, the landing columns in `keep`, then the
     23 form-derived columns."""
-    staged = collection_stages().apply(landings)
+    staged = collection_stages().apply(spread(landings))
     return staged.select("landing_id", *keep, *COLLECTION_OUTPUT)
 
 
 def normalize_deliveries(landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per delivery landing: landing_id, the landing columns in `keep`, then the
     16 form-derived columns."""
-    staged = delivery_stages().apply(landings)
+    staged = delivery_stages().apply(spread(landings))
     return staged.select(
         "landing_id", *keep, *[F.col(c).cast("decimal(18,3)").alias(c) if c == "tonnage" else c for c in DELIVERY_OUTPUT]
     )

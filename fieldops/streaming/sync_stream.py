@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,11 +135,15 @@ def run_sync_stream(
     landings = stream_table(spark, landing_path, LANDING_SCHEMA, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        keyless(batch).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(state_dir, "quarantine", f"batch_id={batch_id}")
-        )
-        normalised = normalise(batch, keep=("fetched_at",)).where(F.col("id").isNotNull())
-        log.write_delta(batch_id, landing_delta(normalised, spec))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice: quarantine and delta
+        try:
+            keyless(batch).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(state_dir, "quarantine", f"batch_id={batch_id}")
+            )
+            normalised = normalise(batch, keep=("fetched_at",)).where(F.col("id").isNotNull())
+            log.write_delta(batch_id, landing_delta(normalised, spec))
+        finally:
+            batch.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             log.compact(batch_id)
         if on_batch is not None:
