@@ -55,6 +55,20 @@ def read_receipt_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RECEIPT_FETCH_SCHEMA).parquet(table_path(data_dir, RECEIPT_FETCHES))
 
 
+def load_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored collections with their treatment rate (taux_traitement)."""
+    from fieldops.operators.collection_reports import treatment_rate
+
+    return treatment_rate(read_collections(spark, data_dir))
+
+
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored deliveries, a null tonnage read as 0."""
+    return read_deliveries(spark, data_dir).withColumn(
+        "tonnage", F.coalesce(F.col("tonnage"), F.lit(0).cast("decimal(18,3)"))
+    )
+
+
 def _conform(df: DataFrame | None, schema: T.StructType, zero_counts: tuple[str, ...]) -> DataFrame:
     present = set(df.columns) if df is not None else set()
     cols = []
