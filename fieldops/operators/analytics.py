@@ -212,19 +212,23 @@ def dwell_quantiles_approx(deliveries: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def approx_distinct_quartiers(collections: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-empty neighbourhoods and transit sites per department (HyperLogLog++)."""
+def approx_distinct_quartiers(collections: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-empty neighbourhoods and transit sites per department.
+
+    Uses HLL sketches (2^lg_k buckets, about 0.8 % standard error at the default): compact,
+    mergeable partial aggregates whatever the number of rows or distinct values.
+    """
     rows = dated_collections(collections).where(F.col("departement").isNotNull())
 
-    def non_empty(c: str):
-        return F.when(F.length(c) > 0, F.col(c))
+    def estimate(c: str):
+        non_empty = F.when(F.length(c) > 0, F.col(c))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(non_empty, lg_k)).cast("double")
 
-    agg = rows.groupBy("departement").agg(
+    return rows.groupBy("departement").agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.approx_count_distinct(non_empty("quartier"), rsd).alias("quartiers"),
-        F.approx_count_distinct(non_empty("site_transit"), rsd).alias("sites"),
+        estimate("quartier").alias("quartiers"),
+        estimate("site_transit").alias("sites"),
     )
-    return agg.select("departement", "rounds", F.col("quartiers").cast("double"), F.col("sites").cast("double"))
 
 
 # Reference SQL (DuckDB dialect) over `collectes` and `livraisons_ctt`, used by the tests.
