@@ -23,7 +23,7 @@ from fieldops.codebooks import (
 from fieldops.functions import staged as S
 from fieldops.functions import utc_date
 from fieldops.functions.parsing import _WS
-from fieldops.operators.normalize import TONNAGE_KEYS, has_key, submission_id
+from fieldops.operators.normalize import TONNAGE_KEYS, has_key, spread, submission_id
 
 # Landing orders are cut into blocks of this many ids for per-id sequence windows.
 SEQUENCE_BLOCK = 1 << 20
@@ -43,7 +43,7 @@ def _quality(landings: DataFrame, st: S.Stages, checks: list[tuple[str, Column,
             F.count(F.when(null, 1)).alias(f"n{i}"),
             F.count(F.when(invalid, 1)).alias(f"i{i}"),
         ]
-    one = st.apply(landings).agg(*aggs)
+    one = st.apply(spread(landings)).agg(*aggs)
     rows = F.explode(
         F.array(
             *[
