@@ -368,6 +368,16 @@ def department_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.department_weekly_trend(tables.read_collections(spark, data_dir))
 
 
+def origin_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.origin_weekly_trend(tables.read_deliveries(spark, data_dir))
+
+
+def supervisor_handle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.supervisor_handle_variants(
+        tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir)
+    )
+
+
 def dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.dwell_quantiles_approx(tables.read_deliveries(spark, data_dir))
 

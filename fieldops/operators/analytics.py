@@ -231,6 +231,43 @@ def approx_distinct_quartiers(collections: DataFrame, lg_k: int = 14) -> DataFra
     )
 
 
+def origin_weekly_trend(deliveries: DataFrame) -> DataFrame:
+    """Weekly tyres and tonnage delivered per origin (weeks start on Monday), with the tyres'
+    four-week trailing average (weeks without deliveries count 0)."""
+    rows = dated_deliveries(deliveries).where(F.col("provenance").isNotNull())
+    weekly = rows.groupBy("provenance", F.trunc("date_livraison", "week").alias("week_start")).agg(
+        total("nombre_pneus").alias("pneus"),
+        F.coalesce(F.sum("tonnage"), F.lit(0)).cast("decimal(28,3)").alias("tonnage"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+    w = Window.partitionBy("provenance").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
+    return weekly.withColumn("avg_4w", F.sum("pneus").over(w) / F.lit(4.0))
+
+
+def handle_key(c: str):
+    """A supervisor handle compared loosely: lower-cased, trimmed, inner spaces removed."""
+    return F.lower(F.regexp_replace(F.col(c), r"\s+", ""))
+
+
+def supervisor_handle_variants(collections: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Supervisor handles that differ only by letter case or spacing, with their rows per form.
+
+    One row per (handle_key, variant) for keys written in more than one way across both stored
+    tables; helps merge the roster before ranking supervisors.
+    """
+    both = collections.select(F.col("superviseur").alias("variant"), F.lit("collectes").alias("form")).unionByName(
+        deliveries.select(F.col("superviseur").alias("variant"), F.lit("livraisons").alias("form"))
+    ).where(F.length("variant") > 0)
+    per = both.groupBy(handle_key("variant").alias("handle_key"), "variant").agg(
+        count_if(F.col("form") == "collectes").alias("collection_rows"),
+        count_if(F.col("form") == "livraisons").alias("delivery_rows"),
+    )
+    spelled = per.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("handle_key")))
+    return spelled.where(F.col("spellings") > 1).select(
+        "handle_key", "variant", "collection_rows", "delivery_rows", F.col("spellings").cast("int")
+    )
+
+
 # Reference SQL (DuckDB dialect) over `collectes` and `livraisons_ctt`, used by the tests.
 
 MONTHLY_DEPARTMENT_SUMMARY_SQL = """
@@ -340,3 +377,27 @@ SELECT departement, week_start, pneus,
                         RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW) / 4.0 AS avg_4w
 FROM w
 """
+
+ORIGIN_WEEKLY_TREND_SQL = """
+WITH w AS (SELECT provenance, CAST(date_trunc('week', date_livraison) AS DATE) AS week_start,
+                  CAST(COALESCE(SUM(nombre_pneus), 0) AS BIGINT) AS pneus,
+                  CAST(COALESCE(SUM(tonnage), 0) AS DECIMAL(28, 3)) AS tonnage, COUNT(*) AS trips
+           FROM livraisons_ctt WHERE date_livraison IS NOT NULL AND provenance IS NOT NULL GROUP BY 1, 2)
+SELECT provenance, week_start, pneus, tonnage, trips,
+       SUM(pneus) OVER (PARTITION BY provenance ORDER BY week_start
+                        RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW) / 4.0 AS avg_4w
+FROM w
+"""
+
+SUPERVISOR_HANDLE_VARIANTS_SQL = """
+WITH b AS (SELECT superviseur AS variant, 'collectes' AS form FROM collectes WHERE length(superviseur) > 0
+           UNION ALL
+           SELECT superviseur, 'livraisons' FROM livraisons_ctt WHERE length(superviseur) > 0),
+     p AS (SELECT lower(regexp_replace(variant, '\\s+', '', 'g')) AS handle_key, variant,
+                  COUNT(*) FILTER (WHERE form = 'collectes') AS collection_rows,
+                  COUNT(*) FILTER (WHERE form = 'livraisons') AS delivery_rows
+           FROM b GROUP BY 1, 2)
+SELECT handle_key, variant, collection_rows, delivery_rows, spellings
+FROM (SELECT *, CAST(COUNT(*) OVER (PARTITION BY handle_key) AS INTEGER) AS spellings FROM p)
+WHERE spellings > 1
+"""

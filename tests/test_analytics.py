@@ -20,6 +20,8 @@ CASES = [
     (jobs.geo_grid_density, an.GEO_GRID_DENSITY_SQL),
     (jobs.supervisor_treatment_rates, an.SUPERVISOR_TREATMENT_RATES_SQL),
     (jobs.department_weekly_trend, an.DEPARTMENT_WEEKLY_TREND_SQL),
+    (jobs.origin_weekly_trend, an.ORIGIN_WEEKLY_TREND_SQL),
+    (jobs.supervisor_handle_variants, an.SUPERVISOR_HANDLE_VARIANTS_SQL),
 ]
 
 
