@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.operators import analytics
@@ -462,40 +462,85 @@ def daily_totals(table: DataFrame) -> DataFrame:
     return daily.join(rounds, "date_collecte").select("date_collecte", "pneus", "rounds", "cumul")
 
 
+def _daily_contributions(table: DataFrame) -> DataFrame:
+    return table.where(F.col("date_collecte").isNotNull()).select(
+        "date_collecte",
+        F.coalesce(F.col("pneus_collectes"), F.lit(0)).cast("bigint").alias("pneus"),
+        F.lit(1).cast("bigint").alias("rounds"),
+    )
+
+
+def _daily_from_sums(sums: DataFrame) -> DataFrame:
+    w = Window.orderBy("date_collecte").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sums.where(F.col("rounds") > 0).select(
+        "date_collecte", "pneus", "rounds", F.sum("pneus").over(w).alias("cumul")
+    )
+
+
 def collection_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
-    """Daily tyre totals of the merged collection table, refreshed after every micro-batch."""
+    """Daily tyre totals of the merged collection table, kept current by retraction per micro-batch."""
     state = state_dir or run_folder(spark, "collection_daily_stream")
     sync_stream.collection_stream_sync(
         spark,
         tables.table_path(data_dir, tables.COLLECTION_LANDINGS),
         tables.read_collections(spark, data_dir),
         state,
-        on_batch=sync_stream.refreshed_report("daily_totals", daily_totals),
+        on_batch=sync_stream.additive_report("daily", _daily_contributions, ["date_collecte"], ["pneus", "rounds"]),
         **kwargs,
     )
-    latest = sync_stream.latest_report(spark, state, "daily_totals")
-    if latest is None:
+    sums = sync_stream.latest_sums(spark, state, "daily")
+    if sums is None:
         return daily_totals(tables.read_collections(spark, data_dir))
-    return latest.select("date_collecte", "pneus", "rounds", "cumul")
+    return _daily_from_sums(sums)
 
 
-def delivery_kpi_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
-    """The six delivery indicators of the merged delivery table, refreshed after every micro-batch."""
-    state = state_dir or run_folder(spark, "delivery_kpi_stream")
+_KPI_MEASURES = ["tyres", "trips", "tonnage", "minutes", "timed", "loaded"]
 
-    def kpis(table: DataFrame) -> DataFrame:
-        return dr.delivery_kpis(filter_deliveries(table))
 
+def _kpi_contributions(table: DataFrame) -> DataFrame:
+    dur = F.col("duree_minutes")
+    return table.where(F.col("date_livraison").isNotNull()).select(
+        F.lit(0).alias("k"),
+        F.coalesce(F.col("nombre_pneus"), F.lit(0)).cast("bigint").alias("tyres"),
+        F.lit(1).cast("bigint").alias("trips"),
+        F.coalesce(F.col("tonnage"), F.lit(0)).cast("decimal(28,3)").alias("tonnage"),
+        F.coalesce(dur, F.lit(0)).cast("bigint").alias("minutes"),
+        F.when(dur.isNotNull(), 1).otherwise(0).cast("bigint").alias("timed"),
+        F.when(dr.well_loaded(F.col("taux_remplissage")), 1).otherwise(0).cast("bigint").alias("loaded"),
+    )
+
+
+def _kpis_from_sums(spark: SparkSession, sums: DataFrame) -> DataFrame:
+    totals = sums.agg(*[F.sum(m).alias(m) for m in _KPI_MEASURES])
+    zero = F.lit(0).cast("bigint")
+    trips = F.coalesce(F.col("trips"), zero)
+    return totals.select(
+        F.coalesce(F.col("tyres"), zero).alias("total_livre"),
+        trips.alias("nb_voyages"),
+        F.bround(F.coalesce(F.col("tonnage"), F.lit(0)), 2).cast("decimal(20,2)").alias("tonnage_total"),
+        F.when(trips > 0, (F.col("tyres") / trips).cast("bigint")).otherwise(zero).alias("moyenne_par_voyage"),
+        F.when(F.col("timed") > 0, (F.col("minutes") / F.col("timed")).cast("bigint"))
+        .otherwise(zero)
+        .alias("duree_moy"),
+        F.when(trips > 0, (F.col("loaded") / trips * 100).cast("bigint")).otherwise(zero).alias("taux_bien_charges"),
+    )
+
+
+def delivery_kpi_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:
+    """The six delivery indicators of the merged delivery table, kept current by retraction."""
+    state = state_dir or run_folder(spark, "delivery_kpi_stream")
     sync_stream.delivery_stream_sync(
         spark,
         tables.table_path(data_dir, tables.DELIVERY_LANDINGS),
         tables.read_deliveries(spark, data_dir),
         state,
-        on_batch=sync_stream.refreshed_report("kpis", kpis),
+        on_batch=sync_stream.additive_report("kpis", _kpi_contributions, ["k"], _KPI_MEASURES),
         **kwargs,
     )
-    latest = sync_stream.latest_report(spark, state, "kpis")
-    return latest if latest is not None else kpis(tables.read_deliveries(spark, data_dir))
+    sums = sync_stream.latest_sums(spark, state, "kpis")
+    if sums is None:
+        return dr.delivery_kpis(filter_deliveries(tables.read_deliveries(spark, data_dir)))
+    return _kpis_from_sums(spark, sums)
 
 
 def receipt_status_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, **kwargs) -> DataFrame:

@@ -88,8 +88,9 @@ class DeltaLogTable:
     def write_delta(self, batch_id: int, delta: DataFrame) -> None:
         delta.write.mode("overwrite").parquet(self.delta_path(batch_id))
 
-    def state(self, upto: int | None = None) -> DataFrame:
-        """The combined delta of the table, optionally only up to batch `upto`."""
+    def state(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The combined delta of the table, optionally only up to batch `upto` and only for the
+        ids in `ids` (those rows are selected before the per-id shuffle)."""
         snapshots = [s for s in _children(self.spark, os.path.join(self.state_dir, "snapshots"), "upto=")
                      if upto is None or s[0] <= upto]
         start, parts = -1, []
@@ -104,6 +105,8 @@ class DeltaLogTable:
         union = parts[0]
         for part in parts[1:]:
             union = union.unionByName(part)
+        if ids is not None:
+            union = union.join(ids, "id", "left_semi")
         return combine(union)
 
     def compact(self, upto: int) -> None:
@@ -123,7 +126,7 @@ def run_sync_stream(
     spec: MergeSpec,
     normalise: Callable[..., DataFrame],
     max_files_per_trigger: int | None = None,
-    on_batch: Callable[[DeltaLogTable, int], None] | None = None,
+    on_batch: Callable[[DeltaLogTable, int, DataFrame], None] | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DeltaLogTable:
     """Consume every landing available now, keeping the delta-log table in `state_dir` current.
@@ -144,10 +147,10 @@ def run_sync_stream(
             log.write_delta(batch_id, landing_delta(normalised, spec))
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(log, batch_id, log.spark.read.parquet(log.delta_path(batch_id)))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             log.compact(batch_id)
-        if on_batch is not None:
-            on_batch(log, batch_id)
 
     query = (
         landings.writeStream.foreachBatch(apply_batch)
@@ -167,16 +170,46 @@ def delivery_stream_sync(spark, landing_path, stored, state_dir, **kwargs) -> De
     return run_sync_stream(spark, landing_path, stored, state_dir, DELIVERY_MERGE, normalize_deliveries, **kwargs)
 
 
-def refreshed_report(name: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DeltaLogTable, int], None]:
-    """A per-batch hook that rewrites `report` of the current table as `reports/<name>/batch_id=<n>`."""
+def additive_report(
+    name: str,
+    contributions: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    measures: list[str],
+) -> Callable[[DeltaLogTable, int, DataFrame], None]:
+    """A per-batch hook keeping `reports/<name>/sums` current by retraction.
 
-    def hook(log: DeltaLogTable, batch_id: int) -> None:
-        path = os.path.join(log.state_dir, "reports", name, f"batch_id={batch_id}")
-        report(log.table()).write.mode("overwrite").parquet(path)
+    `contributions(table)` gives, per table row, the report keys and additive measures (sums
+    and counts). After each batch only the ids it touched are re-read: their previous rows'
+    contributions are subtracted and their new rows' added, and the change is folded into the
+    previous sums (one row per key). A batch never reshuffles the whole table; a replayed batch
+    recomputes the same sums from the same inputs.
+    """
+
+    def sums_of(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*keys, *[(F.col(m) * sign).alias(m) for m in measures])
+
+    def hook(log: DeltaLogTable, batch_id: int, delta: DataFrame) -> None:
+        root = os.path.join(log.state_dir, "reports", name, "sums")
+        previous = [v for v in _children(log.spark, root, "batch_id=") if v[0] < batch_id]
+        if previous:
+            before_sums = log.spark.read.parquet(previous[-1][1])
+            touched = delta.select("id").distinct()
+            before = log.state(upto=batch_id - 1, ids=touched)
+            after = combine(before.unionByName(delta))
+            change = sums_of(contributions(materialise(after, log.spec)), 1).unionByName(
+                sums_of(contributions(materialise(before, log.spec)), -1)
+            )
+        else:  # first batch: start from the whole table up to this batch, once
+            before_sums = None
+            change = sums_of(contributions(materialise(log.state(upto=batch_id), log.spec)), 1)
+        parts = change if before_sums is None else before_sums.unionByName(change)
+        sums = parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+        sums = sums.where(F.greatest(*[F.col(m) != 0 for m in measures]))
+        sums.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
 
     return hook
 
 
-def latest_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    versions = _children(spark, os.path.join(state_dir, "reports", name), "batch_id=")
+def latest_sums(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    versions = _children(spark, os.path.join(state_dir, "reports", name, "sums"), "batch_id=")
     return spark.read.parquet(versions[-1][1]) if versions else None

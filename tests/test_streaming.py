@@ -83,3 +83,43 @@ def test_receipt_status_stream_equals_batch(spark, sf_dir, scratch):
         assert row.attempts == len(mine)
         assert row.last_status == latest["http_status"]
         assert row.succeeded == any(f["http_status"] == 200 for f in mine)
+
+
+def test_stream_reports_by_retraction_over_many_batches(spark, sf_dir, scratch):
+    """Daily totals and indicators kept by retraction equal the batch reports of the merged table."""
+    for form, source, stored, spec, normalise, contributions, keys, measures, finish, batch_report in (
+        (
+            "collections",
+            tables.table_path(sf_dir, tables.COLLECTION_LANDINGS),
+            tables.read_collections(spark, sf_dir),
+            COLLECTION_MERGE,
+            normalize_collections,
+            jobs._daily_contributions,
+            ["date_collecte"],
+            ["pneus", "rounds"],
+            lambda sums: jobs._daily_from_sums(sums),
+            lambda merged: jobs.daily_totals(merged),
+        ),
+        (
+            "deliveries",
+            tables.table_path(sf_dir, tables.DELIVERY_LANDINGS),
+            tables.read_deliveries(spark, sf_dir),
+            DELIVERY_MERGE,
+            normalize_deliveries,
+            jobs._kpi_contributions,
+            ["k"],
+            jobs._KPI_MEASURES,
+            lambda sums: jobs._kpis_from_sums(spark, sums),
+            lambda merged: dr.delivery_kpis(merged.where(F.col("date_livraison").isNotNull())),
+        ),
+    ):
+        staged = os.path.join(scratch, form, "staged")
+        _split_landings(spark, source, staged, 4)
+        state = os.path.join(scratch, form, "state")
+        hook = sync_stream.additive_report("r", contributions, keys, measures)
+        sync_stream.run_sync_stream(
+            spark, staged, stored, state, spec, normalise, max_files_per_trigger=1, on_batch=hook, compact_every=2
+        )
+        normalised = normalise(spark.read.parquet(source), keep=("fetched_at",))
+        merged = merge(stored, normalised, spec)
+        assert _rows(finish(sync_stream.latest_sums(spark, state, "r"))) == _rows(batch_report(merged))
