@@ -33,13 +33,13 @@ COLLECTION_OUTPUT = (
     "lieu_de_collecte", "points_visites", "points_traites", "pneus_collectes", "mode_collecte",
     "site_transit", "etat_site", "type_probleme", "description_probleme", "action_corrective",
     "besoin_appui", "detail_appui", "superviseur", "latitude", "longitude",
-)
+)
 
 DELIVERY_OUTPUT = (
     "id", "date_livraison", "start_time", "end_time", "provenance", "superviseur", "type_vehicule",
     "capacite", "taux_remplissage", "nombre_pneus", "tonnage", "heure_arrivee", "heure_depart",
     "duree_minutes", "observation", "bon_livraison_url",
-)
+)
 
 
 def answer(key: str, payload: str = "payload") -> Column:

@@ -34,7 +34,7 @@ COLLECTIONS = [
      "points_traites": "4", "pneus_collectes": " 30 ", "mode_collecte": "tri", "etat_site": "normal",
      "type_probleme": None, "superviseur_001": "sup_b"},
     {"_id": "5", "Date": "05/03/2025", "departement": "pikine", "pneus_collectes": "999"},
-]
+]
 
 ATTACHMENTS = json.dumps(
     [{"filename": "u/11.jpg", "download_url": "", "url": "mem://a"}, {"filename": "u/1.jpg", "download_url": "mem://b"}]
@@ -53,7 +53,7 @@ DELIVERIES = [
      "Heure_d_arriv_e": "00:00", "Heure_de_d_part": "00:20"},
     {"_id": "14", "Date": "2025-03-02", "Provenance": "dakar", "Superviseur": "sup_a", "Taux_de_remplissage": "inconnu",
      "Nombre_de_pneus": "20", "tonnage": "1.25", "Heure_d_arriv_e": "24:00", "Bons_SOCOCIM": "x.jpg"},
-]
+]
 
 FETCHED = dt.datetime(2025, 3, 5, 12, 0)
 
