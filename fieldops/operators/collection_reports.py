@@ -14,6 +14,7 @@ from fieldops.codebooks import AT_RISK, NOTHING_TO_REPORT, SATURATED, SUPPORT_YE
 from fieldops.operators.common import (
     category_counts,
     count_if,
+    newest_first,
     ranked,
     rate,
     total,
@@ -169,7 +170,7 @@ def top_words_compat(df: DataFrame, k: int = 8) -> DataFrame:
 def collection_detail(df: DataFrame, display: bool = False) -> DataFrame:
     """The eleven-column detail listing with id, newest first then id ascending."""
     rows = treatment_rate(df).select("id", *DETAIL_COLUMNS)
-    rows = rows.orderBy(F.desc_nulls_first("date_collecte"), F.asc("id"))
+    rows = newest_first(rows, "date_collecte")
     if display:
         rows = rows.withColumnsRenamed(DETAIL_DISPLAY_NAMES)
     return rows

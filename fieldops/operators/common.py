@@ -36,15 +36,20 @@ def ranked(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_share(df: DataFrame, n: str = "n") -> DataFrame:
+def category_shares(counts: DataFrame, n: str = "n") -> DataFrame:
     """Adds each category's share of the total count (aggregated rows only)."""
-    return df.withColumn("share", F.col(n) / F.sum(n).over(Window.partitionBy()))
+    return counts.withColumn("share", F.col(n) / F.sum(n).over(Window.partitionBy()))
+
+
+def newest_first(df: DataFrame, col: str, key: str = "id") -> DataFrame:
+    """Listing order: date descending with undated rows first, then key ascending."""
+    return df.orderBy(F.desc_nulls_first(col), F.asc(key))
 
 
 def category_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per non-null value of `col` with share and position (count descending, value)."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    counts = with_share(counts)
+    counts = category_shares(counts)
     return ranked(counts, F.desc("n"), F.asc(col)).select(col, "n", "share", "position")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.codebooks import FILL_COEFFICIENTS, WELL_LOADED_MIN, fill_coefficient, fill_order
-from fieldops.operators.common import category_counts, count_if, decimal_total, ranked, total
+from fieldops.operators.common import category_counts, count_if, decimal_total, newest_first, ranked, total
 
 DETAIL_COLUMNS = (
     "date_livraison",
@@ -189,7 +189,7 @@ def dwell_distribution(df: DataFrame) -> DataFrame:
 
 def delivery_detail(df: DataFrame, display: bool = False) -> DataFrame:
     """The twelve-column detail listing with id, newest first then id ascending."""
-    rows = df.select("id", *DETAIL_COLUMNS).orderBy(F.desc_nulls_first("date_livraison"), F.asc("id"))
+    rows = newest_first(df.select("id", *DETAIL_COLUMNS), "date_livraison")
     if display:
         rows = rows.withColumnsRenamed(DETAIL_DISPLAY_NAMES)
     return rows
