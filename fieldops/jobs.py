@@ -207,7 +207,7 @@ def collection_sync(spark: SparkSession, data_dir: str, target_dir: str | None =
     )
     if result.table_path is None:
         return tables.read_collections(spark, data_dir)
-    return spark.read.schema(COLLECTION_SCHEMA).parquet(result.table_path)
+    return spark.read.schema(COLLECTION_SCHEMA).parquet(result.table_path).select(*COLLECTION_SCHEMA.names)
 
 
 def delivery_sync(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -218,7 +218,7 @@ def delivery_sync(spark: SparkSession, data_dir: str, target_dir: str | None = N
     )
     if result.table_path is None:
         return tables.read_deliveries(spark, data_dir)
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(result.table_path)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(result.table_path).select(*DELIVERY_SCHEMA.names)
 
 
 def keyless_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

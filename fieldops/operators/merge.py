@@ -41,14 +41,15 @@ class MergeSpec:
 
     schema: T.StructType
     updatable: tuple[str, ...]
+    date_column: str
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
 
-COLLECTION_MERGE = MergeSpec(COLLECTION_SCHEMA, COLLECTION_UPDATABLE)
-DELIVERY_MERGE = MergeSpec(DELIVERY_SCHEMA, DELIVERY_UPDATABLE)
+COLLECTION_MERGE = MergeSpec(COLLECTION_SCHEMA, COLLECTION_UPDATABLE, "date_collecte")
+DELIVERY_MERGE = MergeSpec(DELIVERY_SCHEMA, DELIVERY_UPDATABLE, "date_livraison")
 
 
 def _first_struct(spec: MergeSpec, created_at) -> F.Column:

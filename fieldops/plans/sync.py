@@ -19,6 +19,7 @@ from fieldops.operators.merge import COLLECTION_MERGE, DELIVERY_MERGE, MergeSpec
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries, submission_id
 
 LANDING_COLUMNS = ("landing_id", "page_file", "page_pos", "fetched_at", "payload")
+MONTH = "month"  # partition column of written table versions
 
 
 @dataclass
@@ -48,6 +49,21 @@ def new_version_path(target_dir: str) -> str:
     return os.path.join(target_dir, f"version={stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def write_table_version(table: DataFrame, date_column: str, path: str) -> None:
+    """Write a stored-table version partitioned by month of its date, rows sorted by date.
+
+    Period filters then skip whole months (partition pruning) and, inside a month, row groups
+    (min/max statistics). Undated rows go to the null-month partition.
+    """
+    (
+        table.withColumn(MONTH, F.trunc(F.col(date_column), "month"))
+        .sortWithinPartitions(MONTH, date_column)
+        .write.mode("errorifexists")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
 def keyless(landings: DataFrame) -> DataFrame:
     """Landings with neither a non-null `_id` nor a non-null `_uuid`."""
     return landings.where(submission_id().isNull())
@@ -72,7 +88,7 @@ def run_sync(
         F.count(F.lit(1)).alias("fetched"),
         F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("rejected"),
     )
-    merge(stored, normalised, spec).write.mode("errorifexists").parquet(table_path)
+    write_table_version(merge(stored, normalised, spec), spec.date_column, table_path)
     keyless(landings).select(*LANDING_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
     metrics = counts.get
     fetched, rejected = int(metrics["fetched"]), int(metrics["rejected"])

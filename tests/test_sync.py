@@ -67,3 +67,20 @@ def test_sync_job_writes_new_version(spark, sf_dir, scratch):
     out = jobs.collection_sync(spark, sf_dir, target_dir=scratch)
     assert out.count() == out.select("id").distinct().count()
     assert out.columns == COLLECTION_MERGE.columns
+
+
+def test_sync_versions_are_month_partitioned_and_prune(spark, sf_dir, scratch):
+    from fieldops import jobs as j
+    from fieldops.operators.filters import filter_collections
+
+    j.collection_sync(spark, sf_dir, target_dir=scratch)
+    import os
+
+    version = [os.path.join(scratch, d) for d in os.listdir(scratch) if not d.endswith("quarantine")][0]
+    assert any(d.startswith("month=") for d in os.listdir(version))
+    table = spark.read.parquet(version)
+    selected = filter_collections(table, "2025-03-05", "2025-04-20")
+    plan = spark._jvm.PythonSQLUtils.explainString(selected._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(month" in plan and "2025-03-01" in plan and "2025-04-01" in plan
+    dates = [r.date_collecte for r in selected.select("date_collecte").collect()]
+    assert dates and all("2025-03-05" <= d.isoformat() <= "2025-04-20" for d in dates)
