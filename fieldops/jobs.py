@@ -55,50 +55,62 @@ def collection_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tyres_by_department(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres collected per department, smallest total first."""
     return cr.tyres_by_department(_collections(spark, data_dir, **filters))
 
 
 def collection_mode_shares(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Rounds and share of rounds per collection mode, most frequent first."""
     return cr.mode_shares(_collections(spark, data_dir, **filters))
 
 
 def collection_problem_counts(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Rounds per reported problem type (nothing-to-report excluded), most frequent first."""
     return cr.problem_counts(_collections(spark, data_dir, **filters))
 
 
 def site_state_shares(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Reports and share of reports per transit-site state, most frequent first."""
     return cr.site_state_shares(_collections(spark, data_dir, **filters))
 
 
 def collection_supervisors(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres and rounds per supervisor handle as stored, most tyres first."""
     return cr.collection_supervisors(_collections(spark, data_dir, **filters))
 
 
 def collection_geo_points(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Selected rounds that carry both coordinates, for a map."""
     return cr.geo_points(_collections(spark, data_dir, **filters))
 
 
 def collection_geo_center(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Unweighted centre of the positioned rounds; no row without positions."""
     return cr.geo_center(_collections(spark, data_dir, **filters))
 
 
 def collection_daily_trend(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres per observed day and their running total over the selection."""
     return cr.daily_trend(_collections(spark, data_dir, **filters))
 
 
 def top_collection_places(spark: SparkSession, data_dir: str, k: int = 8, **filters) -> DataFrame:
+    """The k place types mentioned most often (each ' | ' piece is a mention)."""
     return cr.top_places(_collections(spark, data_dir, **filters), k)
 
 
 def top_collection_words_compat(spark: SparkSession, data_dir: str, k: int = 8, **filters) -> DataFrame:
+    """The original dashboard's ranking of single words of the place labels."""
     return cr.top_words_compat(_collections(spark, data_dir, **filters), k)
 
 
 def collection_detail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """The eleven-column detail listing with each round's treatment rate, newest first."""
     return cr.collection_detail(_collections(spark, data_dir, **filters))
 
 
 def support_requests(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Rounds whose support flag is exactly 'oui', with problem and support detail."""
     return cr.support_requests(_collections(spark, data_dir, **filters))
 
 
@@ -116,50 +128,62 @@ def delivery_kpis_compat(spark: SparkSession, data_dir: str, **filters) -> DataF
 
 
 def delivery_date_bounds(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Date extent of the whole delivery table and whether the period covers it exactly."""
     return date_bounds(tables.read_deliveries(spark, data_dir), "date_livraison", start, end)
 
 
 def delivery_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins and whole vehicle texts offered as filters."""
     return filter_options(tables.read_deliveries(spark, data_dir), ("provenance", "type_vehicule"))
 
 
 def tyres_by_origin(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres delivered per origin, smallest total first."""
     return dr.tyres_by_origin(_deliveries(spark, data_dir, **filters))
 
 
 def vehicle_shares(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Deliveries and share per vehicle combination, most frequent first."""
     return dr.vehicle_shares(_deliveries(spark, data_dir, **filters))
 
 
 def fill_level_counts(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Deliveries per known fill level, from full to empty."""
     return dr.fill_level_counts(_deliveries(spark, data_dir, **filters))
 
 
 def capacity_shares(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Deliveries and share per declared capacity, most frequent first."""
     return dr.capacity_shares(_deliveries(spark, data_dir, **filters))
 
 
 def tonnage_by_origin(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Exact tonnage delivered per origin, largest first."""
     return dr.tonnage_by_origin(_deliveries(spark, data_dir, **filters))
 
 
 def dwell_distribution(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Box-plot statistics of minutes on site per origin."""
     return dr.dwell_distribution(_deliveries(spark, data_dir, **filters))
 
 
 def delivery_supervisors(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres, trips and tonnage per supervisor, most tyres first."""
     return dr.delivery_supervisors(_deliveries(spark, data_dir, **filters))
 
 
 def delivery_daily_trend(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Tyres and tonnage per observed day with the running tyre total."""
     return dr.daily_trend(_deliveries(spark, data_dir, **filters))
 
 
 def delivery_detail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """The twelve-column delivery listing, newest first."""
     return dr.delivery_detail(_deliveries(spark, data_dir, **filters))
 
 
 def delivery_fill_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored delivery with the loaded fraction of its fill label."""
     return dr.fill_coefficients(tables.read_deliveries(spark, data_dir))
 
 
@@ -177,22 +201,27 @@ def delivery_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_geopoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latitude and longitude split from each landed collection's geopoint."""
     return normalize.collection_geopoints(tables.read_collection_landings(spark, data_dir))
 
 
 def delivery_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed delivery's weight, the answer key it came from and whole tonnes."""
     return normalize.delivery_tonnage(tables.read_delivery_landings(spark, data_dir))
 
 
 def delivery_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed delivery's arrival and departure times and minutes on site."""
     return normalize.delivery_dwell_times(tables.read_delivery_landings(spark, data_dir))
 
 
 def collection_place_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed collection's place codes and their joined labels."""
     return normalize.collection_place_labels(tables.read_collection_landings(spark, data_dir))
 
 
 def delivery_receipt_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed delivery's receipt photo name and URL among its attachments."""
     return normalize.delivery_receipt_urls(tables.read_delivery_landings(spark, data_dir))
 
 
@@ -281,6 +310,7 @@ def receipt_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download file name and extension of every successfully fetched receipt."""
     deliveries = tables.read_deliveries(spark, data_dir)
     downloads = receipts.receipt_download(deliveries, tables.read_receipt_fetches(spark, data_dir))
     return receipts.receipt_file_names(downloads, deliveries)
@@ -329,60 +359,74 @@ def delivery_csv_export(
 
 
 def monthly_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, visits, treatments, tyres, treatment rate and problems per month and department."""
     return analytics.monthly_department_summary(tables.read_collections(spark, data_dir))
 
 
 def supervisor_monthly_ranking(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k supervisors with most tyres collected in each month."""
     return analytics.supervisor_monthly_ranking(tables.read_collections(spark, data_dir), k)
 
 
 def commune_tyres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, tyres and first and last date per department and commune."""
     return analytics.commune_tyres(tables.read_collections(spark, data_dir))
 
 
 def collected_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly tyres collected per department against tyres delivered from it, with running balance."""
     return analytics.collected_vs_delivered(tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir))
 
 
 def latest_site_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reported state of every transit site, with its report counts."""
     return analytics.latest_site_state(tables.read_collections(spark, data_dir))
 
 
 def problem_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count of each problem type and its share of the month's rounds."""
     return analytics.problem_monthly_trend(tables.read_collections(spark, data_dir))
 
 
 def vehicle_fill_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill level, tyres and tonnage per trip for each vehicle combination and capacity."""
     return analytics.vehicle_fill_efficiency(tables.read_deliveries(spark, data_dir))
 
 
 def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds and tyres per cell of a hundredth of a degree."""
     return analytics.geo_grid_density(tables.read_collections(spark, data_dir))
 
 
 def supervisor_treatment_rates(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Treatment rate per supervisor and reports claiming more treated than visited."""
     return analytics.supervisor_treatment_rates(_collections(spark, data_dir, **filters))
 
 
 def department_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly tyres per department with a four-week trailing average."""
     return analytics.department_weekly_trend(tables.read_collections(spark, data_dir))
 
 
 def origin_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly tyres, tonnage and trips per origin with a four-week trailing average."""
     return analytics.origin_weekly_trend(tables.read_deliveries(spark, data_dir))
 
 
 def supervisor_handle_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supervisor handles written in several ways (case, spacing) across both tables."""
     return analytics.supervisor_handle_variants(
         tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir)
     )
 
 
 def dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of minutes on site per origin, for very large tables."""
     return analytics.dwell_quantiles_approx(tables.read_deliveries(spark, data_dir))
 
 
 def approx_distinct_quartiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct neighbourhoods and transit sites reached per department."""
     return analytics.approx_distinct_quartiers(tables.read_collections(spark, data_dir))
 
 
@@ -400,27 +444,33 @@ def _both_forms(spark: SparkSession, data_dir: str, measure) -> DataFrame:
 
 
 def collection_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection form field: landings lacking it, null, or unusable."""
     return quality.collection_field_quality(tables.read_collection_landings(spark, data_dir))
 
 
 def delivery_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery form field and the resolved weight: landings lacking it, null, or unusable."""
     return quality.delivery_field_quality(tables.read_delivery_landings(spark, data_dir))
 
 
 def submission_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission id: landings, versions, first and last landing, ignored edits, date changes."""
     landings = tables.read_collection_landings(spark, data_dir)
     return quality.submission_versions(normalize.normalize_collections(landings, keep=("payload",)))
 
 
 def repeated_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact re-deliveries of identical submissions in both landing tables."""
     return _both_forms(spark, data_dir, quality.repeated_landings)
 
 
 def submission_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids by days between form date and first landing, in buckets, for both forms."""
     return _both_forms(spark, data_dir, quality.submission_latency)
 
 
 def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sync run of each form: pages, landings, new ids, re-fetches and keyless landings."""
     return _both_forms(spark, data_dir, quality.sync_run_summary)
 
 
