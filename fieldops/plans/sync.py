@@ -7,6 +7,7 @@ summary reports what was fetched, applied and rejected. An empty batch writes no
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Callable
@@ -92,7 +93,21 @@ def run_sync(
     keyless(landings).select(*LANDING_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
     metrics = counts.get
     fetched, rejected = int(metrics["fetched"]), int(metrics["rejected"])
-    return SyncResult("success", fetched, fetched - rejected, rejected, table_path, quarantine_path)
+    result = SyncResult("success", fetched, fetched - rejected, rejected, table_path, quarantine_path)
+    write_summary(spark, table_path + "-summary.json", result)
+    return result
+
+
+def write_summary(spark: SparkSession, path: str, result: SyncResult) -> None:
+    """The run's summary as a small JSON document beside the table version."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(json.dumps(result.as_dict()).encode("utf-8")))
+    finally:
+        out.close()
 
 
 def sync_collections(spark: SparkSession, landings: DataFrame, stored: DataFrame, target_dir: str) -> SyncResult:

@@ -64,9 +64,31 @@ def test_merge_is_idempotent_and_split_invariant(spark, sf_dir):
 
 
 def test_sync_job_writes_new_version(spark, sf_dir, scratch):
+    import json
+    import os
+
     out = jobs.collection_sync(spark, sf_dir, target_dir=scratch)
     assert out.count() == out.select("id").distinct().count()
     assert out.columns == COLLECTION_MERGE.columns
+    summary_file = [f for f in os.listdir(scratch) if f.endswith("-summary.json")][0]
+    with open(os.path.join(scratch, summary_file)) as f:
+        summary = json.load(f)
+    landings = tables.read_collection_landings(spark, sf_dir)
+    keyless = landings.where("payload['_id'] is null and payload['_uuid'] is null").count()
+    assert summary["status"] == "success"
+    assert (summary["fetched"], summary["inserted"], summary["rejected"]) == (
+        landings.count(), landings.count() - keyless, keyless)
+
+
+def test_empty_batch_writes_nothing(spark, sf_dir, scratch):
+    import os
+
+    from fieldops.plans.sync import sync_collections
+
+    empty = tables.read_collection_landings(spark, sf_dir).limit(0)
+    result = sync_collections(spark, empty, tables.read_collections(spark, sf_dir), scratch)
+    assert result.status == "empty" and result.table_path is None
+    assert os.listdir(scratch) == []
 
 
 def test_sync_versions_are_month_partitioned_and_prune(spark, sf_dir, scratch):
@@ -76,7 +98,11 @@ def test_sync_versions_are_month_partitioned_and_prune(spark, sf_dir, scratch):
     j.collection_sync(spark, sf_dir, target_dir=scratch)
     import os
 
-    version = [os.path.join(scratch, d) for d in os.listdir(scratch) if not d.endswith("quarantine")][0]
+    version = [
+        os.path.join(scratch, d)
+        for d in os.listdir(scratch)
+        if os.path.isdir(os.path.join(scratch, d)) and not d.endswith("quarantine")
+    ][0]
     assert any(d.startswith("month=") for d in os.listdir(version))
     table = spark.read.parquet(version)
     selected = filter_collections(table, "2025-03-05", "2025-04-20")
