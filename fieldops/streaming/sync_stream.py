@@ -93,18 +93,18 @@ class DeltaLogTable:
         ids in `ids` (those rows are selected before the per-id shuffle)."""
         snapshots = [s for s in _children(self.spark, os.path.join(self.state_dir, "snapshots"), "upto=")
                      if upto is None or s[0] <= upto]
-        start, parts = -1, []
         if snapshots:
             start, path = snapshots[-1]
-            parts.append(self.spark.read.parquet(path))
         else:
-            parts.append(self.spark.read.parquet(self.base_path))
-        for batch_id, path in _children(self.spark, os.path.join(self.state_dir, "deltas"), "batch_id="):
-            if batch_id > start and (upto is None or batch_id <= upto):
-                parts.append(self.spark.read.parquet(path))
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
+            start, path = -1, self.base_path
+        union = self.spark.read.parquet(path)
+        deltas_dir = os.path.join(self.state_dir, "deltas")
+        if _exists(self.spark, deltas_dir):
+            # One scan of all batch deltas; the batch range prunes partitions (batch_id=<n>).
+            batch = F.col("batch_id")
+            wanted = batch > start if upto is None else (batch > start) & (batch <= upto)
+            deltas = self.spark.read.parquet(deltas_dir).where(wanted).drop("batch_id")
+            union = union.unionByName(deltas)
         if ids is not None:
             union = union.join(ids, "id", "left_semi")
         return combine(union)
