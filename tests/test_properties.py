@@ -70,3 +70,41 @@ def test_no_python_on_rows_in_reports_and_cleaning(spark, sf_dir):
     ):
         plan = _plan(job(spark, sf_dir))
         assert not any(node in plan for node in python_nodes), job.__name__
+
+
+def _sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_repartitioning_changes_no_result(spark, odd_dir):
+    from fieldops.operators import collection_reports as cr
+    from fieldops.operators import delivery_reports as dr
+    from fieldops.sources import tables
+
+    collections = tables.read_collections(spark, odd_dir)
+    deliveries = tables.read_deliveries(spark, odd_dir)
+    for op, df in (
+        (cr.collection_kpis, collections),
+        (cr.collection_supervisors, collections),
+        (cr.top_places, collections),
+        (cr.daily_trend, collections),
+        (dr.dwell_distribution, deliveries),
+        (dr.delivery_kpis, deliveries),
+        (dr.vehicle_shares, deliveries),
+    ):
+        assert _sorted_rows(op(df)) == _sorted_rows(op(df.repartition(7, "id"))), op.__name__
+        assert _sorted_rows(op(df)) == _sorted_rows(op(df.coalesce(1))), op.__name__
+
+
+@given(
+    period=st.tuples(
+        st.dates(dt.date(2024, 6, 1), dt.date(2026, 1, 31)), st.dates(dt.date(2024, 6, 1), dt.date(2026, 1, 31))
+    )
+)
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+def test_last_running_total_equals_indicator(spark, sf_dir, period):
+    start, end = period
+    trend = jobs.collection_daily_trend(spark, sf_dir, start=start, end=end).orderBy("date_collecte").collect()
+    kpis = jobs.collection_kpis(spark, sf_dir, start=start, end=end).first()
+    assert (trend[-1].cumul if trend else 0) == kpis.total_pneus
+    assert sum(r.pneus for r in trend) == kpis.total_pneus
