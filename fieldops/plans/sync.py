@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldops.operators.merge import COLLECTION_MERGE, DELIVERY_MERGE, MergeSpec, merge
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries, submission_id
+from fieldops.sources import files
 
 LANDING_COLUMNS = ("landing_id", "page_file", "page_pos", "fetched_at", "payload")
 MONTH = "month"  # partition column of written table versions
@@ -100,14 +101,7 @@ def run_sync(
 
 def write_summary(spark: SparkSession, path: str, result: SyncResult) -> None:
     """The run's summary as a small JSON document beside the table version."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(target, False)
-    try:
-        out.write(bytearray(json.dumps(result.as_dict()).encode("utf-8")))
-    finally:
-        out.close()
+    files.write_text(spark, path, json.dumps(result.as_dict()))
 
 
 def sync_collections(spark: SparkSession, landings: DataFrame, stored: DataFrame, target_dir: str) -> SyncResult:

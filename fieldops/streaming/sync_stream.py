@@ -34,31 +34,24 @@ from fieldops.operators.merge import (
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries
 from fieldops.plans.sync import LANDING_COLUMNS, keyless
 from fieldops.schemas import LANDING_SCHEMA
+from fieldops.sources import files
 from fieldops.streaming.sources import stream_table
 
 COMPACT_EVERY = 10
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return files.exists(spark, path)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_SUCCESS"))
+    return files.exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
     """(number, path) of sub-folders named `<prefix><number>` holding a complete write."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
     out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
+    for name in files.children(spark, path):
         if name.startswith(prefix) and name[len(prefix):].isdigit():
             child = os.path.join(path, name)
             if _complete(spark, child):
