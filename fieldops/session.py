@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock for dates, adaptive execution for skewed keys and
-# small shuffles, and no web UI.
+# small shuffles, stream state in RocksDB (off the JVM heap, changelog checkpoints), no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
