@@ -268,7 +268,7 @@ def supervisor_handle_variants(collections: DataFrame, deliveries: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB dialect) over `collectes` and `livraisons_ctt`, used by the tests.
+# Check SQL (DuckDB dialect) over `collectes` and `livraisons_ctt`, used by the tests.
 
 MONTHLY_DEPARTMENT_SUMMARY_SQL = """
 SELECT month, departement, rounds, visited, treated, pneus,

@@ -190,7 +190,7 @@ def support_requests(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the default report over all dated rows, used by the tests
+# Check SQL (DuckDB dialect) of the default report over all dated rows, used by the tests
 # to check the DataFrame jobs above on the stored collection table registered as `collectes`.
 
 COLLECTION_KPIS_SQL = """

@@ -206,7 +206,7 @@ def fill_coefficients(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the default report over all dated rows, used by the tests
+# Check SQL (DuckDB dialect) of the default report over all dated rows, used by the tests
 # to check the DataFrame jobs above on the stored delivery table registered as `livraisons_ctt`.
 
 _WELL_LOADED = "taux_remplissage IN ('Plein', '3/4 plein')"

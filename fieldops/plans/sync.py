@@ -114,7 +114,7 @@ def sync_deliveries(spark: SparkSession, landings: DataFrame, stored: DataFrame,
     return run_sync(spark, landings, stored, normalize_deliveries, DELIVERY_MERGE, target_dir)
 
 
-# Reference SQL (DuckDB dialect) of the keyless quarantine over both landing tables.
+# Check SQL (DuckDB dialect) of the keyless quarantine over both landing tables.
 KEYLESS_SUBMISSIONS_SQL = """
 SELECT 'collectes' AS form, landing_id, page_file, page_pos, fetched_at, 'no key' AS reason
 FROM collection_submissions WHERE payload['_id'] IS NULL AND payload['_uuid'] IS NULL

@@ -1,4 +1,4 @@
-"""Analyses against reference SQL, and the approximate ones against exact answers."""
+"""Analyses against check SQL, and the approximate ones against exact answers."""
 
 from __future__ import annotations
 

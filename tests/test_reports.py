@@ -1,4 +1,4 @@
-"""Report jobs against reference SQL over the stored tables, on sf0.01 and the odd tables."""
+"""Report jobs against check SQL over the stored tables, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
