@@ -100,7 +100,7 @@ def top_collection_places(spark: SparkSession, data_dir: str, k: int = 8, **filt
 
 
 def top_collection_words_compat(spark: SparkSession, data_dir: str, k: int = 8, **filters) -> DataFrame:
-    """The original dashboard's ranking of single words of the place labels."""
+    """The legacy word ranking: single words of the place labels, kept to reconcile old figures."""
     return cr.top_words_compat(_collections(spark, data_dir, **filters), k)
 
 
@@ -123,7 +123,7 @@ def delivery_kpis(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 
 def delivery_kpis_compat(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """The six indicators computed as the original dashboard did, for reconciliation."""
+    """The six indicators computed the legacy way, to reconcile previously published figures."""
     return dr.delivery_kpis(_deliveries(spark, data_dir, **filters), compat=True)
 
 

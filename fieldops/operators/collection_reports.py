@@ -160,7 +160,7 @@ def top_places(df: DataFrame, k: int = 8) -> DataFrame:
 
 
 def top_words_compat(df: DataFrame, k: int = 8) -> DataFrame:
-    """The original dashboard's ranking: pieces between single spaces, bars included."""
+    """The legacy ranking of previously published figures: pieces between single spaces, bars included."""
     pieces = df.where(F.col("lieu_de_collecte").isNotNull()).select(
         F.explode(F.split(F.col("lieu_de_collecte"), " ", -1)).alias("place")
     )

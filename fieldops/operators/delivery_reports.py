@@ -46,7 +46,7 @@ def well_loaded(label: Column) -> Column:
 
 
 def well_loaded_compat(label: Column) -> Column:
-    """The original dashboard's test: the text (null read as 'None') contains 100, 75 or plein."""
+    """The legacy well-loaded test: the text (null read as 'None') contains 100, 75 or plein."""
     return F.coalesce(label, F.lit("None")).rlike("(?i)100|75|plein")
 
 
@@ -76,7 +76,7 @@ def _kpis(df: DataFrame, tonnage: Column, loaded: Column) -> DataFrame:
 def delivery_kpis(df: DataFrame, compat: bool = False) -> DataFrame:
     """The six headline indicators in one row; zeros on empty input.
 
-    compat=True reproduces the original dashboard: whole-tonne rounding per row before the
+    compat=True reproduces previously published figures: whole-tonne rounding per row before the
     sum, and its text test for well-loaded trucks.
     """
     if compat:
