@@ -59,6 +59,9 @@ def write_table_version(table: DataFrame, date_column: str, path: str) -> None:
     """
     (
         table.withColumn(MONTH, F.trunc(F.col(date_column), "month"))
+        # Group rows by month for few, large files; adaptive execution splits a month holding
+        # a large share of rows into several tasks and merges small ones.
+        .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, date_column)
         .write.mode("errorifexists")
         .partitionBy(MONTH)
