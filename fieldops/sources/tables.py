@@ -111,3 +111,15 @@ def read_stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+# Check SQL (DuckDB dialect) of the conformed current tables, used by the tests.
+COLLECTION_CONFORM_SQL = """
+SELECT * REPLACE (COALESCE(points_visites, 0) AS points_visites, COALESCE(points_traites, 0) AS points_traites,
+                  COALESCE(pneus_collectes, 0) AS pneus_collectes)
+FROM collectes
+"""
+
+DELIVERY_CONFORM_SQL = """
+SELECT * REPLACE (COALESCE(nombre_pneus, 0) AS nombre_pneus) FROM livraisons_ctt
+"""
