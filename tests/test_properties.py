@@ -9,6 +9,7 @@ import math
 import rowrules
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldops import jobs
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries
@@ -108,3 +109,53 @@ def test_last_running_total_equals_indicator(spark, sf_dir, period):
     kpis = jobs.collection_kpis(spark, sf_dir, start=start, end=end).first()
     assert (trend[-1].cumul if trend else 0) == kpis.total_pneus
     assert sum(r.pneus for r in trend) == kpis.total_pneus
+
+
+# Made-up landings: few ids, random counts, dates and departments, random landing order.
+LANDING = st.tuples(
+    st.sampled_from(["a", "b", "c", "d"]),
+    st.one_of(st.none(), st.integers(-5, 500)),
+    st.one_of(st.none(), st.dates(dt.date(2025, 1, 1), dt.date(2025, 12, 31))),
+    st.sampled_from(["Dakar", "Pikine", ""]),
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(landings=st.lists(LANDING, min_size=1, max_size=40), cuts=st.lists(st.integers(0, 40), max_size=4))
+def test_merge_in_any_batching_equals_sequential_upsert(spark, landings, cuts):
+    from fieldops.operators.merge import COLLECTION_MERGE, merge
+    from fieldops.schemas import COLLECTION_SCHEMA
+
+    fetched = dt.datetime(2025, 6, 1)
+    stored_rows = [{c: None for c in COLLECTION_SCHEMA.names} | {"id": "a", "departement": "Rufisque",
+                                                                  "pneus_collectes": 9, "created_at": fetched}]
+    stored = spark.createDataFrame([tuple(r[c] for c in COLLECTION_SCHEMA.names) for r in stored_rows], COLLECTION_SCHEMA)
+    rows = []
+    for i, (key, tyres, day, dept) in enumerate(landings):
+        row = {c: None for c in COLLECTION_SCHEMA.names if c != "created_at"}
+        row.update(id=key, pneus_collectes=tyres, date_collecte=day, departement=dept, landing_id=i,
+                   fetched_at=fetched + dt.timedelta(hours=i))
+        rows.append(row)
+    columns = ["landing_id", "fetched_at", *[c for c in COLLECTION_SCHEMA.names if c != "created_at"]]
+    schema = "landing_id bigint, fetched_at timestamp, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in COLLECTION_SCHEMA.fields if f.name != "created_at"
+    )
+    normalised = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], schema)
+
+    expected = {r["id"]: dict(r) for r in stored_rows}
+    for r in rows:
+        if r["id"] in expected:
+            for c in COLLECTION_MERGE.updatable:
+                expected[r["id"]][c] = r[c]
+        else:
+            expected[r["id"]] = {c: r.get(c) for c in COLLECTION_SCHEMA.names} | {"created_at": r["fetched_at"]}
+
+    bounds = sorted(set([0, *[min(c, len(rows)) for c in cuts], len(rows)]))
+    table = stored
+    for lo, hi in zip(bounds, bounds[1:]):
+        table = merge(table, normalised.where(f"landing_id >= {lo} and landing_id < {hi}"), COLLECTION_MERGE)
+    once = merge(stored, normalised, COLLECTION_MERGE)
+    reordered = merge(stored, normalised.orderBy(F.rand(3)), COLLECTION_MERGE)
+    for result in (table, once, reordered):
+        got = {r.id: r.asDict() for r in result.collect()}
+        assert got == expected
