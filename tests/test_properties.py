@@ -1,4 +1,5 @@
-"""Properties: random dirty answers never fail and always agree with the row-by-row rules;
+"""Properties: random dirty answers never fail and agree with the row-by-row rules; the merge
+equals a sequential upsert in any batching or order; results survive repartitioning;
 report plans push filters into the scan and run no Python on rows."""
 
 from __future__ import annotations
