@@ -335,6 +335,17 @@ def delivery_note_register(spark: SparkSession, data_dir: str, as_of=None, out_d
     return written.select("id", "note_number", "document_name", "date", "provenance", "tonnage", "observation")
 
 
+def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt download names and note numbers shared by several deliveries, so downloads and
+    printed notes that would overwrite each other can be renamed."""
+    deliveries = tables.read_deliveries(spark, data_dir)
+    downloads = receipts.receipt_download(deliveries, tables.read_receipt_fetches(spark, data_dir))
+    files = receipts.receipt_file_names(downloads, deliveries).select(
+        F.lit("receipt_file").alias("kind"), F.col("file_name").alias("name"), "id"
+    )
+    return notes.name_collisions(files.unionByName(notes.note_numbers(deliveries)))
+
+
 def collection_csv_export(
     spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
 ) -> DataFrame:

@@ -74,3 +74,16 @@ def note_register(df: DataFrame, as_of) -> DataFrame:
         F.concat(F.lit("bon_livraison_"), day, F.lit("_"), number).alias("document_name"),
     )
     return notes
+
+
+def name_collisions(named: DataFrame) -> DataFrame:
+    """Rows of (kind, name, id) whose name is shared by several deliveries of the same kind,
+    with the number sharing it: one row per delivery, never a collected group."""
+    sharing = named.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") > 1)
+    return named.join(sharing, ["kind", "name"]).select("kind", "name", "id", "sharing")
+
+
+def note_numbers(df: DataFrame) -> DataFrame:
+    """(kind 'note_number', name, id) for every stored delivery."""
+    number = note_number(F.col("id"), F.col("provenance"), F.col("date_livraison"))
+    return df.select(F.lit("note_number").alias("kind"), number.alias("name"), "id")

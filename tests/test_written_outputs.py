@@ -33,3 +33,11 @@ def test_written_output_matches_sql(spark, data_root, folder, job, sql, scratch)
 def test_receipt_lookup_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(jobs.receipt_lookup(spark, data_dir), data_dir, receipts.RECEIPT_LOOKUP_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_name_collisions_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = jobs.export_name_collisions(spark, data_dir)
+    assert got.count() > 0
+    assert_same(got, data_dir, receipts.EXPORT_NAME_COLLISIONS_SQL)
