@@ -1,0 +1,38 @@
+"""Connected components of a graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldops.llm.common import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`(node, component)` for every node of `edges(a, b)`; a component is named by its smallest node.
+
+    Alternates the large-star and small-star steps (Kiveris et al., 2014): each round links nodes to
+    the smallest neighbour they know, until every component is one star. Each round is written to
+    shared storage, and only a count and a checksum reach the driver. Nodes are whole numbers;
+    self-links and edges with a null end carry no link and yield no row.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = stored(edges.where("u is not null and v is not null and u != v").distinct(), "components")
+    state = _state(edges)
+    while state[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = stored(large.distinct(), "components")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = stored(small.union(least).distinct(), "components")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(centres)
+
+
+def _state(edges: DataFrame) -> tuple[int, int | None]:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
