@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import decontaminate, line_dedup, mixing, simhash, toxicity
+from fieldops.llm import decontaminate, licenses, line_dedup, mixing, pii, secret_scan, simhash, toxicity, warc
+from fieldops.session import run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model trained on the labels that are not held out."""
     return toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of known patterns, and all spans with learned ones."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("known_spans", 256).alias("base_sha256"), "spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of plain spans, and all spans with disguised ones."""
+    found = pii.find_personal_data(table(spark, data_dir, "documents"))
+    counts = [f"n_{kind}" for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain_spans", 256).alias("base_sha256"), "spans")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document and the licences they name."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size, digest and what each revisit refers to."""
+    files = warc.write_pages(table(spark, data_dir, "pages"), run_folder(spark, "archives"))
+    page = "nullif(substring({}, length('urn:page:') + 1), '')"
+    return warc.read_archives(spark, files).select(
+        F.expr(page.format("record_id")).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr(page.format("refers_to")).cast("long").alias("refers_to"),
+    )
