@@ -38,14 +38,20 @@ SIGNS = string.punctuation + "\t\r\v\f"
 NORMAL = (string.ascii_uppercase + SIGNS, string.ascii_lowercase + " " * len(SIGNS))
 
 
-def with_pairs(passages: DataFrame, text: str, longest: float = float("inf")) -> DataFrame:
+def with_pairs(
+    passages: DataFrame, text: str, longest: float = float("inf"), known: set[str] = frozenset(), least: float = 0
+) -> DataFrame:
     """`passages` with `size`, the number of neighbouring word pairs, and the distinct `pairs`, in place of `text`.
 
-    Both ends count as words. Passages of more than `longest` pairs are left out.
+    Both ends count as words. Passages of more than `longest` pairs are left out, and those
+    with fewer than `least` words in `known` per pair.
     """
     passages = passages.withColumn("words", F.filter(F.split(text, "[ \n]"), lambda word: word != ""))
     passages = passages.withColumn("size", F.size("words") + 1).where(F.col("size") <= longest)
     passages = passages.withColumn("words", F.concat(F.array(F.lit("^")), "words", F.array(F.lit("$"))))
+    if known:
+        found = F.size(F.filter("words", lambda word: word.isin(*sorted(known))))
+        passages = passages.where(found >= least * F.col("size"))
     pairs = F.arrays_zip(F.slice("words", 1, F.col("size")), F.slice("words", 2, F.col("size")))
     return passages.withColumn("pairs", F.array_distinct(pairs)).drop("words", text)
 
@@ -67,7 +73,8 @@ def find_licenses(
     """
     schema = T.StructType([T.StructField("license", T.StringType()), T.StructField("notice", T.StringType())])
     ratio = min_dice / (2 - min_dice)  # the least size of the smaller side, as a share of the larger
-    sizes = [len(notice.translate(str.maketrans(*NORMAL)).split()) + 1 for _, notice in templates]
+    notices = [notice.translate(str.maketrans(*NORMAL)).split() for _, notice in templates]
+    longest = (max(map(len, notices), default=0) + 1) / ratio
     known = docs.sparkSession.createDataFrame(templates, schema).withColumn("text", F.translate("notice", *NORMAL))
     known = with_pairs(known, "text").withColumnRenamed("size", "template_size")
     known = known.select("license", "notice", "template_size", F.explode("pairs").alias("pair"))
@@ -80,7 +87,8 @@ def find_licenses(
     passages = clean.select("row", F.explode(F.array_distinct(F.concat(F.split("clean", "\n"), paragraphs))).alias("text"))
     most = 4 * max((len(notice) for _, notice in templates), default=0) / ratio
     passages = passages.where(F.length("text") <= most)
-    passages = with_pairs(passages.withColumn("passage", F.xxhash64("text")), "text", max(sizes, default=0) / ratio)
+    # A match shares at least `ratio` of its pairs with a template, so as many of its words are in templates.
+    passages = with_pairs(passages.withColumn("passage", F.xxhash64("text")), "text", longest, {"^", "$"}.union(*notices), ratio)
     passages = passages.select("row", "passage", "size", F.explode("pairs").alias("pair"))
 
     near = (F.col("size") >= ratio * F.col("template_size")) & (F.col("template_size") >= ratio * F.col("size"))
