@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import decontaminate, licenses, line_dedup, mixing, pii, secret_scan, simhash, toxicity, warc
+from fieldops.llm import decontaminate, licenses, line_dedup, mixing, neighbours, pii, secret_scan, simhash, toxicity, warc
 from fieldops.session import run_folder
 
 
@@ -80,3 +80,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.expr(page.format("refers_to")).cast("long").alias("refers_to"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every fiftieth vector."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"))
