@@ -80,6 +80,8 @@ def timestamp(st: Stages, src: str, out: str) -> str:
     text = F.replace(F.col(src), F.lit("Z"), F.lit("+00:00"))
     text = F.regexp_replace(text, F.lit(_BASIC_DATETIME), "$1-$2-$3T$4:$5:$6$7")
     text = F.replace(text, F.lit(","), F.lit("."))
+    for shorter in (r"([T ]\d{2})($|[+-])", r"([T ]\d{2}:\d{2})($|[+-])"):  # the cast below needs minutes and seconds
+        text = F.regexp_replace(text, F.lit(shorter), "$1:00$2")
     t = st.add(1, f"_t_{out}", text)
     c = F.col(t)
     zoned = (

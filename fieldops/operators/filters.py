@@ -41,28 +41,34 @@ def period_condition(col: str, start=None, end=None) -> Column:
     return cond
 
 
-MONTH = "month"  # partition column of table versions written by the syncs
+def month_column(col: str) -> str:
+    """The partition column that table versions derive from the date column `col`."""
+    return f"{col}_month"
 
 
-def month_condition(df: DataFrame, start=None, end=None) -> Column:
-    """The period on the month partition column, when the table has one (prunes folders)."""
+def month_condition(df: DataFrame, col: str, start=None, end=None) -> Column:
+    """The period on the month partition column of `col`, when the table has one (prunes folders).
+
+    The name ties the month to its date column, so months of other dates are left alone.
+    """
     lo, hi = resolve_period(start, end)
     cond = F.lit(True)
-    if MONTH in df.columns:
+    month = month_column(col)
+    if month in df.columns:
         if lo is not None:
-            cond = cond & (F.col(MONTH) >= F.lit(lo.replace(day=1)))
+            cond = cond & (F.col(month) >= F.lit(lo.replace(day=1)))
         if hi is not None:
-            cond = cond & (F.col(MONTH) <= F.lit(hi.replace(day=1)))
+            cond = cond & (F.col(month) <= F.lit(hi.replace(day=1)))
     return cond
 
 
 def filter_period(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
-    return df.where(period_condition(col, start, end) & month_condition(df, start, end))
+    return df.where(period_condition(col, start, end) & month_condition(df, col, start, end))
 
 
 def filter_collections(df: DataFrame, start=None, end=None, department=None, state=None) -> DataFrame:
     """Collections of a period, optionally of one department and one site state (exact text)."""
-    cond = period_condition("date_collecte", start, end) & month_condition(df, start, end)
+    cond = period_condition("date_collecte", start, end) & month_condition(df, "date_collecte", start, end)
     if department is not None:
         cond = cond & (F.col("departement") == F.lit(department))
     if state is not None:
@@ -72,7 +78,7 @@ def filter_collections(df: DataFrame, start=None, end=None, department=None, sta
 
 def filter_deliveries(df: DataFrame, start=None, end=None, origin=None, vehicle=None) -> DataFrame:
     """Deliveries of a period, optionally of one origin and one whole vehicle text (exact)."""
-    cond = period_condition("date_livraison", start, end) & month_condition(df, start, end)
+    cond = period_condition("date_livraison", start, end) & month_condition(df, "date_livraison", start, end)
     if origin is not None:
         cond = cond & (F.col("provenance") == F.lit(origin))
     if vehicle is not None:

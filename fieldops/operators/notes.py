@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,21 @@ def note_fields(df: DataFrame, as_of) -> list[Column]:
         .alias("depart"),
         F.when(is_missing(duration), F.lit(MISSING)).otherwise(F.concat(duration, F.lit(" min"))).alias("duree"),
         shown(F.col("observation"), NO_OBSERVATION).alias("observation"),
-        F.lit(as_of).cast("timestamp").alias("generated_at"),
+        utc_literal(as_of).alias("generated_at"),
     ]
 
 
+def utc_literal(moment) -> Column:
+    """A timestamp literal from a datetime or ISO text; without a zone it is UTC, wherever the session starts."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
+    if not isinstance(moment, dt.datetime):
+        moment = dt.datetime(moment.year, moment.month, moment.day)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment.astimezone(dt.timezone.utc).isoformat()).cast("timestamp")
+
+
 def delivery_notes(df: DataFrame, as_of) -> DataFrame:
     """One note record per delivery; `as_of` (a timestamp) is the generation time of all notes."""
     return df.select(*note_fields(df, as_of))

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators.merge import COLLECTION_MERGE, DELIVERY_MERGE, MergeSpec, merge
+from fieldops.operators.filters import month_column
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries, submission_id
 from fieldops.sources import files
 
 LANDING_COLUMNS = ("landing_id", "page_file", "page_pos", "fetched_at", "payload")
-MONTH = "month"  # partition column of written table versions
 
 
 @dataclass
@@ -57,14 +57,15 @@ def write_table_version(table: DataFrame, date_column: str, path: str) -> None:
     Period filters then skip whole months (partition pruning) and, inside a month, row groups
     (min/max statistics). Undated rows go to the null-month partition.
     """
+    month = month_column(date_column)
     (
-        table.withColumn(MONTH, F.trunc(F.col(date_column), "month"))
+        table.withColumn(month, F.trunc(F.col(date_column), "month"))
         # Group rows by month for few, large files; adaptive execution splits a month holding
         # a large share of rows into several tasks and merges small ones.
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, date_column)
+        .hint("rebalance", month)
+        .sortWithinPartitions(month, date_column)
         .write.mode("errorifexists")
-        .partitionBy(MONTH)
+        .partitionBy(month)
         .parquet(path)
     )
 

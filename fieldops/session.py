@@ -40,11 +40,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     On a cluster this setting names storage every executor can reach. When it is unset (a
-    single-machine session) a new private folder is created and registered as the setting.
+    single-machine session) a new private folder is created and registered as the setting; on a
+    cluster that is an error, because each executor would write to a disk of its own.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="fieldops-")
         spark.sparkContext.setCheckpointDir(current)

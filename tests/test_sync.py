@@ -103,10 +103,10 @@ def test_sync_versions_are_month_partitioned_and_prune(spark, sf_dir, scratch):
         for d in os.listdir(scratch)
         if os.path.isdir(os.path.join(scratch, d)) and not d.endswith("quarantine")
     ][0]
-    assert any(d.startswith("month=") for d in os.listdir(version))
+    assert any(d.startswith("date_collecte_month=") for d in os.listdir(version))
     table = spark.read.parquet(version)
     selected = filter_collections(table, "2025-03-05", "2025-04-20")
     plan = spark._jvm.PythonSQLUtils.explainString(selected._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters: [isnotnull(month" in plan and "2025-03-01" in plan and "2025-04-01" in plan
+    assert "PartitionFilters: [isnotnull(date_collecte_month" in plan and "2025-03-01" in plan and "2025-04-01" in plan
     dates = [r.date_collecte for r in selected.select("date_collecte").collect()]
     assert dates and all("2025-03-05" <= d.isoformat() <= "2025-04-20" for d in dates)
