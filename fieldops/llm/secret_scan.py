@@ -173,7 +173,7 @@ def fit(docs: DataFrame, text_column: str = "text", max_rows: int = 2_000) -> tu
     """Learn from at most `max_rows` candidates that known patterns match and as many that they don't.
 
     Both are the first by a hash of their context, from all documents. Candidates over 1,000 characters
-    teach nothing. Without candidates the weights are zero.
+    teach nothing, nor do unmatched ones that look like secrets. Without candidates the weights are zero.
     """
     find = per_text(examples, text="array<string>", start="array<int>", end="array<int>", signs="array<int>", secret="array<int>")
     found = docs.select(find(F.col(text_column)).alias("c"))
@@ -189,7 +189,16 @@ def fit(docs: DataFrame, text_column: str = "text", max_rows: int = 2_000) -> tu
         if INSIDE in tags:
             tags[tags.index(INSIDE)] = BEGIN
         rows.append((inside_run, buckets, tags))
-    return train(rows)
+    return train(without_doubtful(rows[::2], rows[1::2]) + without_doubtful(rows[1::2], rows[::2]), passes=4)
+
+
+def without_doubtful(rows: list[tuple], others: list[tuple]) -> list[tuple]:
+    """`rows` without the unmatched candidates that a field trained on `others` takes for secrets.
+
+    No pattern matches them, which doesn't make them harmless, so they are no counter-examples.
+    """
+    weights = train(others, passes=1)
+    return [row for row in rows if BEGIN in row[2] or BEGIN not in decode(row[0], row[1], *weights)]
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_rows: int = 2_000) -> DataFrame:
