@@ -1,11 +1,11 @@
 """Run one job from the command line.
 
-    spark-submit --py-files fieldops.zip -m fieldops collection_kpis /data --start 2025-01-01 \
+    spark-submit --py-files fieldops.zip fieldops/__main__.py collection_kpis /data --start 2025-01-01 \
         --department Dakar --out /shared/kpis
     python -m fieldops dwell_distribution /data            # local session, prints the result
 
 Options after the data folder are passed to the job as keyword arguments (`--as-of` becomes
-`as_of`). With `--out`, the result is written there as Parquet; otherwise it is shown.
+`as_of`), as numbers where the job's default is one. With `--out`, the result is written there as Parquet; otherwise it is shown.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         elif key is not None:
             params[key] = token
             key = None
+    for name, parameter in inspect.signature(available_jobs()[args.job]).parameters.items():
+        if name in params and type(parameter.default) in (int, float):
+            params[name] = type(parameter.default)(params[name])
     spark = build_session(args.master)
     result = available_jobs()[args.job](spark, args.data_dir, **params)
     if args.out:

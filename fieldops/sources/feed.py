@@ -39,12 +39,15 @@ class FeedError(RuntimeError):
 def http_transport(token: str | None, host: str | None, timeout: float = 30.0):
     if not token:
         raise FeedError("missing feed token")
+    if not host:
+        raise FeedError("a token needs the host it may be sent to")
 
     def fetch(url: str) -> dict:
         parsed = urllib.parse.urlparse(url)
-        if host and parsed.hostname != host:
+        if parsed.hostname != host:
             raise FeedError(f"refusing to send credentials to {parsed.hostname}")
-        request = urllib.request.Request(url, headers={"Authorization": f"Token {token}"})
+        request = urllib.request.Request(url)
+        request.add_unredirected_header("Authorization", f"Token {token}")  # stays here if the host redirects
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return json.loads(response.read().decode("utf-8"))
 

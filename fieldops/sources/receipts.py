@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "id STRING, url STRING, status INT, content BINARY, mime STRING, error STRING"
 DEFAULT_MIME = "image/jpeg"
+IMAGES_AT_ONCE = 16  # held by a task before they go back to Spark
 
 Transport = Callable[[str], tuple[int, bytes | None, str | None]]
 
 
 def http_receipt_transport(token: str | None = None, host: str | None = None, timeout: float = 20.0) -> Transport:
+    if token and not host:
+        raise ValueError("a token needs the host it may be sent to")
+
     def fetch(url: str):
-        headers = {}
-        if token and (host is None or urllib.parse.urlparse(url).hostname == host):
-            headers["Authorization"] = f"Token {token}"
+        request = urllib.request.Request(url)
+        if token and urllib.parse.urlparse(url).hostname == host:
+            request.add_unredirected_header("Authorization", f"Token {token}")  # stays here if the host redirects
         try:
-            with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as r:
+            with urllib.request.urlopen(request, timeout=timeout) as r:
                 return r.status, r.read(), r.headers.get("Content-Type")
         except urllib.error.HTTPError as err:
             return err.code, None, err.headers.get("Content-Type") if err.headers else None
@@ -50,7 +54,7 @@ def fetch_receipts(deliveries: DataFrame, transport: Transport | None = None) ->
 
     def download(batches):
         get = fetch or http_receipt_transport()
-        for pdf in batches:
+        for pdf in (batch[at : at + IMAGES_AT_ONCE] for batch in batches for at in range(0, len(batch), IMAGES_AT_ONCE)):
             rows = []
             for key, url in zip(pdf["id"], pdf["url"]):
                 try:
