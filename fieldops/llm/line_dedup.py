@@ -33,7 +33,8 @@ def dropped_lines(
     A line goes if its key has at least `min_chars` characters, occurs in at least `min_docs` documents
     (distinct ids) and a larger id holds it too. Keys are compared by 128 hash bits. Occurrences are
     range-partitioned by hash, then document, and sorted by position within it, so one line found in a
-    third of all documents spreads over many tasks.
+    third of all documents spreads over many tasks. The number of its range then joins each occurrence with
+    what is known of its line, which keeps such a line spread.
 
     `bitmap` lists runs `(skip, bits)`: after `skip` empty groups of 64 lines, the bits of lines to drop.
     """
@@ -46,12 +47,16 @@ def dropped_lines(
     lines = lines.where(F.length("line") >= min_chars).select(
         F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "id", "text_hash", "position"
     )
-    lines = stored(
-        lines.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", "id", "position"), "line_dedup"
+    lines = stored(lines, "line_dedup")  # ranges are found by a first look at the rows: hash the texts once
+    lines = lines.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", "id", "position")
+    lines = stored(lines.withColumn("range", F.spark_partition_id()), "line_dedup")
+    # All of a document's occurrences of a line are in one range, and a line's ranges follow each other.
+    holders = lines.groupBy("h1", "h2", "id").agg(F.min("range").alias("range")).groupBy("h1", "h2")
+    repeated = holders.agg(
+        F.count("*").alias("n"), F.max("id").alias("keeper"), F.sequence(F.min("range"), F.max("range")).alias("ranges")
     )
-    holders = lines.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one")).groupBy("h1", "h2")
-    repeated = holders.agg(F.count("one").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
-    drops = lines.join(repeated, ["h1", "h2"]).where("id < keeper")
+    repeated = repeated.where(F.col("n") >= min_docs).select("h1", "h2", "keeper", F.explode("ranges").alias("range"))
+    drops = lines.join(repeated, ["h1", "h2", "range"]).where("id < keeper")
     bit = F.expr("shiftleft(1L, position % 64)")
     words = drops.groupBy("id", "text_hash", F.expr("position div 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
     words = words.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
