@@ -11,6 +11,8 @@ Jobs that write output put it in a new folder under the session's shared working
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ from fieldops.operators import normalize, notes, quality, receipts
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
-from fieldops.plans import export, reports, sync
-from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA
+from fieldops.plans import export, refresh, reports, sync
+from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA, FEED_PAGE_SCHEMA, RECEIPT_FETCH_SCHEMA
 from fieldops.session import run_folder
-from fieldops.sources import tables
+from fieldops.sources import files, tables
+from fieldops.sources.receipts import Transport, request_receipts
 from fieldops.streaming import receipt_stream, sync_stream
 
 
@@ -250,6 +253,17 @@ def delivery_sync(spark: SparkSession, data_dir: str, target_dir: str | None = N
     return spark.read.schema(DELIVERY_SCHEMA).parquet(result.table_path).select(*DELIVERY_SCHEMA.names)
 
 
+def feed_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Bring both stored tables up to date from fetched feed pages; monthly figures before and after."""
+    return refresh.refresh_from_pages(
+        spark,
+        spark.read.schema(FEED_PAGE_SCHEMA).parquet(tables.table_path(data_dir, tables.FEED_PAGES)),
+        tables.read_collections(spark, data_dir),
+        tables.read_deliveries(spark, data_dir),
+        target_dir or run_folder(spark, "feed_refresh"),
+    )
+
+
 def keyless_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine landings of both forms that carry no usable key; returns the written rows."""
     out = out_dir or run_folder(spark, "keyless_submissions")
@@ -311,9 +325,26 @@ def receipt_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download file name and extension of every successfully fetched receipt."""
-    deliveries = tables.read_deliveries(spark, data_dir)
-    downloads = receipts.receipt_download(deliveries, tables.read_receipt_fetches(spark, data_dir))
-    return receipts.receipt_file_names(downloads, deliveries)
+    return receipts.receipt_file_names(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+
+
+def receipt_fetch(
+    spark: SparkSession, data_dir: str, transport: Transport | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Request every receipt photo that is still missing and add the attempts to the log in `log_dir`.
+
+    Attempts that `log_dir` already holds count as well as those of the stored table, so a URL is left
+    out once it has succeeded. Returns this run's attempts. Without a transport no request is sent.
+    """
+    log = log_dir or run_folder(spark, "receipt_fetch")
+    earlier = tables.read_receipt_fetches(spark, data_dir)
+    if files.exists(spark, log):
+        earlier = earlier.unionByName(spark.read.schema(RECEIPT_FETCH_SCHEMA).option("recursiveFileLookup", "true").parquet(log))
+    missing = receipts.missing_receipts(tables.read_deliveries(spark, data_dir), earlier)
+    last_id = earlier.agg(F.max("fetch_id")).first()[0] or 0
+    run = os.path.join(log, f"run-{uuid.uuid4().hex}")
+    request_receipts(missing, last_id + 1, transport).write.parquet(run)
+    return spark.read.schema(RECEIPT_FETCH_SCHEMA).parquet(run)
 
 
 def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,11 +370,10 @@ def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt download names and note numbers shared by several deliveries, so downloads and
     printed notes that would overwrite each other can be renamed."""
     deliveries = tables.read_deliveries(spark, data_dir)
-    downloads = receipts.receipt_download(deliveries, tables.read_receipt_fetches(spark, data_dir))
-    files = receipts.receipt_file_names(downloads, deliveries).select(
+    names = receipts.receipt_file_names(deliveries, tables.read_receipt_fetches(spark, data_dir)).select(
         F.lit("receipt_file").alias("kind"), F.col("file_name").alias("name"), "id"
     )
-    return notes.name_collisions(files.unionByName(notes.note_numbers(deliveries)))
+    return notes.name_collisions(names.unionByName(notes.note_numbers(deliveries)))
 
 
 def collection_csv_export(

@@ -24,6 +24,7 @@ from fieldops.functions import staged as S
 from fieldops.functions import utc_date
 from fieldops.functions.parsing import _WS
 from fieldops.operators.normalize import TONNAGE_KEYS, has_key, submission_id
+from fieldops.session import stored
 
 # Landing orders are cut into blocks of this many ids for per-id sequence windows.
 SEQUENCE_BLOCK = 1 << 20
@@ -190,8 +191,9 @@ def submission_versions(normalised: DataFrame) -> DataFrame:
         "landing_id",
         "date_collecte",
         payload_fingerprint().alias("fp"),
-        F.struct(*FROZEN_COLLECTION_COLUMNS).alias("frozen"),
+        F.sha2(F.to_json(F.struct(*FROZEN_COLLECTION_COLUMNS)), 256).alias("frozen"),
     )
+    rows = stored(rows, "submission_versions")  # payloads are read and cleaned once
     per_frozen = rows.groupBy("id", "frozen").agg(F.count(F.lit(1)).alias("n"), F.min("landing_id").alias("first"))
     frozen = per_frozen.groupBy("id").agg(
         (F.sum("n") - F.min_by("n", "first")).alias("frozen_edits"),
@@ -266,6 +268,7 @@ def sync_run_summary(landings: DataFrame, form: str) -> DataFrame:
     rows = landings.select(
         "landing_id", "fetched_at", "page_file", submission_id().alias("id"), payload_fingerprint().alias("fp")
     )
+    rows = stored(rows, "sync_run_summary")  # payloads are read once
     runs = rows.groupBy("fetched_at").agg(
         F.count_distinct("page_file").alias("pages"),
         F.count(F.lit(1)).alias("landings"),

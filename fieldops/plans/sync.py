@@ -47,7 +47,7 @@ class SyncResult:
 
 
 def new_version_path(target_dir: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")  # later runs sort last
     return os.path.join(target_dir, f"version={stamp}-{uuid.uuid4().hex[:8]}")
 
 

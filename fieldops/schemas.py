@@ -119,3 +119,13 @@ def columns(schema: T.StructType) -> list[str]:
 
 COLLECTION_COLUMNS = columns(COLLECTION_SCHEMA)
 DELIVERY_COLUMNS = columns(DELIVERY_SCHEMA)
+
+FEED_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("form", T.StringType()),
+        T.StructField("page_file", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)

@@ -9,6 +9,7 @@ and error text.
 
 from __future__ import annotations
 
+import datetime as dt
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldops.schemas import RECEIPT_FETCH_SCHEMA
+
 FETCH_SCHEMA = "id STRING, url STRING, status INT, content BINARY, mime STRING, error STRING"
 DEFAULT_MIME = "image/jpeg"
 IMAGES_AT_ONCE = 16  # held by a task before they go back to Spark
@@ -69,3 +72,35 @@ def fetch_receipts(deliveries: DataFrame, transport: Transport | None = None) ->
             )
 
     return urls.mapInPandas(download, FETCH_SCHEMA)
+
+
+def request_receipts(urls: DataFrame, first_id: int, transport: Transport | None = None) -> DataFrame:
+    """Request each `url` once; one row per attempt in the layout of the fetch log, ids from `first_id` on.
+
+    Without a transport no request is sent and every attempt has failed.
+    """
+    from fieldops.session import ship_package
+
+    ship_package(urls.sparkSession)
+
+    def attempt(fetch_id: int, url: str) -> tuple:
+        status = kind = content = None
+        try:
+            if transport is None:
+                raise ConnectionError("no connection was given")
+            status, content, kind = transport(url)
+            error = None if status == 200 else f"HTTP {status}"
+        except Exception as exc:  # a failed download is reported, not raised
+            error = f"{type(exc).__name__}: {exc}"
+        now = dt.datetime.now(dt.timezone.utc)
+        return fetch_id, url, now, status, kind, (content or b"") if status == 200 else None, error
+
+    def download(batches):
+        for batch in batches:
+            for at in range(0, len(batch), IMAGES_AT_ONCE):
+                part = batch[at : at + IMAGES_AT_ONCE]
+                rows = [attempt(*row) for row in zip(part["fetch_id"], part["url"])]
+                yield pd.DataFrame(rows, columns=RECEIPT_FETCH_SCHEMA.names).astype({"http_status": "Int32"})
+
+    numbered = urls.select((F.monotonically_increasing_id() + first_id).alias("fetch_id"), "url")
+    return numbered.mapInPandas(download, RECEIPT_FETCH_SCHEMA)

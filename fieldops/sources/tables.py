@@ -14,12 +14,14 @@ from fieldops.schemas import (
     LANDING_SCHEMA,
     RECEIPT_FETCH_SCHEMA,
 )
+from fieldops.sources import files
 
 COLLECTION_LANDINGS = "collection_submissions"
 DELIVERY_LANDINGS = "delivery_submissions"
 COLLECTIONS = "collectes"
 DELIVERIES = "livraisons_ctt"
 RECEIPT_FETCHES = "receipt_fetches"
+FEED_PAGES = "feed_pages"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +29,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version under `path` if syncs write there, else `path` itself."""
+    versions = [name for name in files.children(spark, path) if name.startswith("version=") and not name.endswith("-quarantine")]
+    for name in sorted(versions, reverse=True):
+        if files.exists(spark, os.path.join(path, name, "_SUCCESS")):
+            return os.path.join(path, name)
+    return path
+
+
 def read_landings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Landed submissions of one form, one row per landing, with the declared schema."""
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(data_dir, name))
@@ -41,13 +52,13 @@ def read_delivery_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored collection table (24 columns)."""
-    return spark.read.schema(COLLECTION_SCHEMA).parquet(table_path(data_dir, COLLECTIONS))
+    """The stored collection table (24 columns), in its newest version if syncs write it there."""
+    return spark.read.schema(COLLECTION_SCHEMA).parquet(current_version(spark, table_path(data_dir, COLLECTIONS)))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored delivery table (17 columns)."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(table_path(data_dir, DELIVERIES))
+    """The stored delivery table (17 columns), in its newest version if syncs write it there."""
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(current_version(spark, table_path(data_dir, DELIVERIES)))
 
 
 def read_receipt_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

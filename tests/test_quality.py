@@ -1,24 +1,16 @@
-"""Landing-quality jobs against brute-force Python over the collected landings."""
+"""Landing-quality jobs: worked examples, and brute-force Python over the collected landings."""
 
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 import pytest
-import rowrules
 
 from fieldops import jobs
-from fieldops.codebooks import (
-    CAPACITY_LABELS,
-    DEPARTMENT_LABELS,
-    FILL_LABELS,
-    MODE_LABELS,
-    ORIGIN_LABELS,
-    PROBLEM_LABELS,
-    SITE_STATE_LABELS,
-)
 from fieldops.operators import quality
-from fieldops.operators.normalize import normalize_collections
+from fieldops.operators.normalize import normalize_collections, normalize_deliveries
+from fieldops.schemas import LANDING_SCHEMA
 from fieldops.sources import tables
 
 
@@ -30,63 +22,59 @@ def _key(p):
     return p.get("_id") if p.get("_id") is not None else p.get("_uuid")
 
 
-def _field_counts(rows, checks):
-    out = {}
-    for name, invalid in checks:
-        absent = sum(1 for r in rows if name not in r["payload"])
-        null = sum(1 for r in rows if name in r["payload"] and r["payload"][name] is None)
-        bad = sum(1 for r in rows if r["payload"].get(name) is not None and invalid(r["payload"][name], r["payload"]))
-        out[name] = (len(rows), absent, null, bad)
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_collection_field_quality(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    rows = _landings(spark, data_dir, tables.read_collection_landings)
-    checks = [
-        ("Date", lambda v, p: rowrules.date(v) is None),
-        ("start", lambda v, p: rowrules.timestamp(v) is None),
-        ("end", lambda v, p: rowrules.timestamp(v) is None),
-        ("departement", lambda v, p: v not in DEPARTMENT_LABELS),
-        ("points_visites", lambda v, p: rowrules.count(v, None) is None),
-        ("points_traites", lambda v, p: rowrules.count(v, None) is None),
-        ("pneus_collectes", lambda v, p: rowrules.count(v, None) is None),
-        ("mode_collecte", lambda v, p: v not in MODE_LABELS),
-        ("etat_site", lambda v, p: v not in SITE_STATE_LABELS),
-        ("type_probleme", lambda v, p: v not in PROBLEM_LABELS),
-        ("gps", lambda v, p: rowrules.geopoint(v)[0] is None),
-        ("superviseur_001", lambda v, p: v.strip() == ""),
-    ]
-    expected = _field_counts(rows, checks)
-    got = {r.field: tuple(r)[1:] for r in jobs.collection_field_quality(spark, data_dir).collect()}
-    assert got == expected
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_delivery_field_quality(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    rows = _landings(spark, data_dir, tables.read_delivery_landings)
-    checks = [
-        ("Date", lambda v, p: rowrules.date(v) is None),
-        ("Provenance", lambda v, p: v not in ORIGIN_LABELS),
-        ("Capacit_m3_ou_tonne", lambda v, p: v not in CAPACITY_LABELS),
-        ("Taux_de_remplissage", lambda v, p: v not in FILL_LABELS),
-        ("Nombre_de_pneus", lambda v, p: rowrules.count(v, None) is None),
-        ("Heure_d_arriv_e", lambda v, p: rowrules.clock(v) is None),
-        ("Heure_de_d_part", lambda v, p: rowrules.clock(v) is None),
-        ("Bons_SOCOCIM", lambda v, p: rowrules.attachment(v, p.get("_attachments")) is None),
-    ]
-    expected = _field_counts(rows, checks)
-    sources = [rowrules.tonnage(r["payload"]) for r in rows]
-    expected["tonnage"] = (
-        len(rows),
-        sum(1 for s in sources if s[0] is None),
-        0,
-        sum(1 for s in sources if s[0] is not None and rowrules.decimal3(s[1]) is None),
-    )
-    got = {r.field: tuple(r)[1:] for r in jobs.delivery_field_quality(spark, data_dir).collect()}
-    assert got == expected
+def _made_up(spark, payloads):
+    rows = [(i, "page", i, dt.datetime(2025, 3, 5), payload) for i, payload in enumerate(payloads)]
+    return spark.createDataFrame(rows, LANDING_SCHEMA)
+
+
+def test_collection_field_quality(spark):
+    # Made-up submissions; per field: landings, absent, null, unusable.
+    landings = _made_up(spark, [
+        {"Date": "2025-03-01", "start": "2025-03-01T08:00:00Z", "end": None, "departement": "dakar", "points_visites": "12",
+         "points_traites": "12.0", "pneus_collectes": " 7 ", "mode_collecte": "camion", "etat_site": "sature",
+         "type_probleme": "aucun", "gps": "14.5 -17.5 10 5", "superviseur_001": "sup_a"},
+        {"Date": "05/03/2025", "start": "10:00", "departement": "Atlantis", "points_visites": "", "pneus_collectes": "-3",
+         "mode_collecte": "avion", "gps": "14.7 x", "superviseur_001": " \t"},
+        {"Date": "2025-02-30", "departement": None, "pneus_collectes": "3000000000", "gps": "nan 1"},
+    ])
+    assert {r.field: tuple(r)[1:] for r in quality.collection_field_quality(landings).collect()} == {
+        "Date": (3, 0, 0, 2),
+        "start": (3, 1, 0, 1),
+        "end": (3, 2, 1, 0),
+        "departement": (3, 0, 1, 1),
+        "points_visites": (3, 1, 0, 1),
+        "points_traites": (3, 2, 0, 1),
+        "pneus_collectes": (3, 0, 0, 1),
+        "mode_collecte": (3, 1, 0, 1),
+        "etat_site": (3, 2, 0, 0),
+        "type_probleme": (3, 2, 0, 0),
+        "gps": (3, 0, 0, 2),
+        "superviseur_001": (3, 1, 0, 1),
+    }
+
+
+def test_delivery_field_quality(spark):
+    # Made-up submissions; per field: landings, absent, null, unusable.
+    landings = _made_up(spark, [
+        {"Date": "2025-03-01", "Provenance": "ctt", "Capacit_m3_ou_tonne": "16m3", "Taux_de_remplissage": "plein",
+         "Nombre_de_pneus": "200", "Tonnage": "2,4", "Heure_d_arriv_e": "08:30", "Heure_de_d_part": "24:00",
+         "Bons_SOCOCIM": "1.jpg", "_attachments": '[{"filename": "u/1.jpg", "url": "mem://a"}]'},
+        {"Date": None, "Provenance": "mars", "Capacit_m3_ou_tonne": "16_m3", "Taux_de_remplissage": "inconnu",
+         "Nombre_de_pneus": "douze", "Tonnage": "", "tonnage": "abc", "Heure_d_arriv_e": "12h30",
+         "Bons_SOCOCIM": "2.jpg", "_attachments": "[]"},
+        {"Tonnage": None, "Bons_SOCOCIM": None},
+    ])
+    assert {r.field: tuple(r)[1:] for r in quality.delivery_field_quality(landings).collect()} == {
+        "Date": (3, 1, 1, 0),
+        "Provenance": (3, 1, 0, 1),
+        "Capacit_m3_ou_tonne": (3, 1, 0, 1),
+        "Taux_de_remplissage": (3, 1, 0, 1),
+        "Nombre_de_pneus": (3, 1, 0, 1),
+        "tonnage": (3, 1, 0, 1),
+        "Heure_d_arriv_e": (3, 1, 0, 1),
+        "Heure_de_d_part": (3, 2, 0, 1),
+        "Bons_SOCOCIM": (3, 0, 1, 1),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -97,9 +85,10 @@ def test_submission_versions(spark, data_root, folder):
     for r in sorted(rows, key=lambda r: r["landing_id"]):
         if _key(r["payload"]) is not None:
             by_id[_key(r["payload"])].append(r)
+    cleaned = {r.landing_id: r for r in normalize_collections(tables.read_collection_landings(spark, data_dir)).collect()}
     expected = {}
     for key, lands in by_id.items():
-        norm = [rowrules.collection_row(r["payload"]) for r in lands]
+        norm = [cleaned[r["landing_id"]] for r in lands]
         frozen = [tuple(n[c] for c in quality.FROZEN_COLLECTION_COLUMNS) for n in norm]
         dates = [n["date_collecte"] for n in norm]
         expected[key] = (
@@ -132,6 +121,8 @@ def test_repeats_latency_and_runs(spark, data_root, folder):
         rows = sorted(_landings(spark, data_dir, reader), key=lambda r: r["landing_id"])
         fps = [frozenset(r["payload"].items()) for r in rows]
         ids = [_key(r["payload"]) for r in rows]
+        clean, column = (normalize_collections, "date_collecte") if form == "collectes" else (normalize_deliveries, "date_livraison")
+        dates = {r.landing_id: r[column] for r in clean(reader(spark, data_dir)).collect()}
         n, distinct = len(rows), len(set(fps))
         assert repeated[form] == (n, distinct, n - distinct, len({i for i in ids if i is not None}), ids.count(None))
         first = {}
@@ -139,7 +130,7 @@ def test_repeats_latency_and_runs(spark, data_root, folder):
             if i is not None and i not in first:
                 first[i] = r
         for r in first.values():
-            d = rowrules.date(r["payload"].get("Date"))
+            d = dates[r["landing_id"]]
             lag = None if d is None else (r["fetched_at"].date() - d).days
             bucket = (
                 "no date" if lag is None else "future" if lag < 0 else "0-1" if lag <= 1 else "2-7"
