@@ -11,7 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.llm.common import free_name, stored
+from fieldops.llm.common import free_name
+from fieldops.session import stored
 
 SPACES = " \t\n\x0b\f\r"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.llm.common import pick_rows, stored
+from fieldops.llm.common import pick_rows
+from fieldops.session import stored
 
 # Characters that prose hardly uses; their share lowers a document's quality weight.
 JUNK = "0123456789#$%&*|<>{}[]=+~^_\\/@"

@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from pyspark.sql import types as T
 
-from fieldops.llm.common import stored
-from fieldops.session import ship_package
+from fieldops.session import ship_package, stored
 
 AXES, BITS = 9, 7  # a curve key has 63 bits
 WINDOW = 512  # rows compared at once along a curve; a query sees its own window and both next to it

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fieldops.llm.common import per_text, pick_rows, stored
+from fieldops.llm.common import per_text, pick_rows
 from fieldops.llm.components import connected_components
+from fieldops.session import stored
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
