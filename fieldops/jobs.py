@@ -424,6 +424,11 @@ def latest_site_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_site_state(tables.read_collections(spark, data_dir))
 
 
+def site_saturation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each transit site was saturated, for how long, and which sites still are."""
+    return analytics.site_saturation_spells(tables.read_collections(spark, data_dir))
+
+
 def problem_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count of each problem type and its share of the month's rounds."""
     return analytics.problem_monthly_trend(tables.read_collections(spark, data_dir))

@@ -113,6 +113,29 @@ def latest_site_state(collections: DataFrame) -> DataFrame:
     )
 
 
+def site_saturation_spells(df: DataFrame) -> DataFrame:
+    """Runs of reported days on which a transit site was saturated; `end_date` is null if it still is.
+
+    A day counts with its latest report; days without a report don't end a spell. Windows run over one
+    row per site and day.
+    """
+    rows = df.where(F.col("date_collecte").isNotNull() & (F.col("site_transit") != ""))
+    days = rows.groupBy("site_transit", "date_collecte").agg(F.max_by("etat_site", F.struct("created_at", "id")).alias("state"))
+    by_day = Window.partitionBy("site_transit").orderBy("date_collecte")
+    saturated = F.coalesce(F.col("state") == "Saturé", F.lit(False))
+    days = days.withColumns({
+        "saturated": saturated,
+        "next_day": F.lead("date_collecte").over(by_day),
+        "spell": F.count_if(~saturated).over(by_day),  # stays the same while the site is saturated
+    })
+    return days.where("saturated").groupBy("site_transit", "spell").agg(
+        F.min("date_collecte").alias("start_date"),
+        F.max("date_collecte").alias("last_date"),
+        F.max_by("next_day", "date_collecte").alias("end_date"),
+        F.count("*").alias("reported_days"),
+    ).drop("spell")
+
+
 def problem_monthly_trend(collections: DataFrame) -> DataFrame:
     """Monthly count of each problem type and its share of the month's rounds."""
     per = (
@@ -401,3 +424,16 @@ SELECT handle_key, variant, collection_rows, delivery_rows, spellings
 FROM (SELECT *, CAST(COUNT(*) OVER (PARTITION BY handle_key) AS INTEGER) AS spellings FROM p)
 WHERE spellings > 1
 """
+
+SITE_SATURATION_SPELLS_SQL = """
+WITH days AS (
+  SELECT site_transit, date_collecte AS day, COALESCE(etat_site = 'Saturé', FALSE) AS saturated
+  FROM collectes WHERE date_collecte IS NOT NULL AND site_transit <> ''
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY site_transit, date_collecte ORDER BY created_at DESC NULLS LAST, id DESC) = 1),
+ends AS (
+  SELECT s.site_transit, s.day, (SELECT MIN(day) FROM days e WHERE e.site_transit = s.site_transit AND e.day > s.day
+                                 AND NOT e.saturated) AS end_date
+  FROM days s WHERE s.saturated)
+SELECT site_transit, MIN(day) AS start_date, MAX(day) AS last_date, end_date, COUNT(*) AS reported_days
+FROM ends GROUP BY site_transit, end_date
+"""

@@ -15,6 +15,7 @@ CASES = [
     (jobs.commune_tyres, an.COMMUNE_TYRES_SQL),
     (jobs.collected_vs_delivered, an.COLLECTED_VS_DELIVERED_SQL),
     (jobs.latest_site_state, an.LATEST_SITE_STATE_SQL),
+    (jobs.site_saturation_spells, an.SITE_SATURATION_SPELLS_SQL),
     (jobs.problem_monthly_trend, an.PROBLEM_MONTHLY_TREND_SQL),
     (jobs.vehicle_fill_efficiency, an.VEHICLE_FILL_EFFICIENCY_SQL),
     (jobs.geo_grid_density, an.GEO_GRID_DENSITY_SQL),
