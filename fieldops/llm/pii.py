@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.common import join_spans, per_text
+from fieldops.llm.top_domains import TOP_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -42,7 +43,10 @@ DIGIT_NAMES = [
     ("nine", "neun", "neuf", "nueve"),
 ]
 DIGITS = {name: str(digit) for digit, names in enumerate(DIGIT_NAMES) for name in names}
-TOP_DOMAINS = "com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|us|ch|at|it|nl"
+# "At the dot in the corner" names no domain, though "in" is a top domain; after such words only the usual ones count.
+USUAL_TOPS = "com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|us|ch|at|it|nl"
+ARTICLES = "the|a|an|this|that|each|every"
+TOPS = "|".join(sorted(TOP_DOMAINS, key=len, reverse=True))
 
 
 def _plain_characters() -> dict[int, str]:
@@ -63,8 +67,25 @@ def _plain_characters() -> dict[int, str]:
 PLAIN = _plain_characters()
 INVISIBLE = r"\u00ad\u200b-\u200f\u2060\ufeff"
 NAMED_AT, NAMED_DOT = "at|arroba|ät", "dot|punkt|punto|point"
+DOTTED = rf"[a-z0-9-]+(?:(?:\.|[ _-]+(?:{NAMED_DOT})[ _-]+)[a-z0-9-]+)*?[ _-]+(?:{NAMED_DOT})[ _-]+"
+MAIL_WORDS = re.compile(r"(?i)\b(?:e-?mails?|mail|mailto|contact|reach|write|courriel|contacter|kontakt|correo|contacto)\b")
 NAME = "|".join(sorted(DIGITS, key=len, reverse=True))
 SPELLED = re.compile(rf"(?i)(?:\bplus[\s,-]+)?\b(?:{NAME})(?:[\s,-]+(?:{NAME}|[0-9]))" + r"{6,}\b")
+
+
+def at_sign(match: re.Match) -> str | None:
+    """An at sign, if the word before a spelled "at" looks like a mailbox or the text before it speaks of mail."""
+    before = match.string[max(0, match.start() - 64) : match.start()]
+    box = re.search(r"[A-Za-z0-9._%+-]*$", before)
+    named = re.search(r"[A-Za-z]", box[0]) and re.search(r"[0-9._]", box[0].strip("."))
+    return "@" if named or MAIL_WORDS.search(before[: box.start()]) else None
+
+
+def digits_of(match: re.Match) -> str:
+    return "".join("+" if w == "plus" else DIGITS.get(w, w) for w in re.split(r"[\s,-]+", match.group().lower()))
+
+
+# What to look for and what to put for it: a text, or a function of the match that may give None to leave it.
 REWRITES = [
     (re.compile(f"[{INVISIBLE}]+"), ""),
     (re.compile(rf"(?i)\s*[\[({{<]\s*(?:{NAMED_AT}|@)\s*[\])}}>]\s*|&#0*64;|&#x40;|&commat;"), "@"),
@@ -72,15 +93,17 @@ REWRITES = [
     (
         re.compile(
             rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_AT})[ _-]+"
-            rf"(?=[a-z0-9-]+(?:(?:\.|[ _-]+(?:{NAMED_DOT})[ _-]+)[a-z0-9-]+)*?[ _-]+(?:{NAMED_DOT})[ _-]+(?:{TOP_DOMAINS})\b)"
+            rf"(?={DOTTED}(?:{USUAL_TOPS})\b|(?!(?:{ARTICLES})[ _-]){DOTTED}(?:{TOPS})\b)"
         ),
         "@",
     ),
     (re.compile(rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_DOT})[ _-]+(?=[a-z0-9])"), "."),
-    (SPELLED, lambda run: "".join("+" if w == "plus" else DIGITS.get(w, w) for w in re.split(r"[\s,-]+", run.lower()))),
+    (re.compile(rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_AT})[ _-]+(?=(?:[a-z0-9-]+\.)+(?:{TOPS})\b)"), at_sign),
+    (SPELLED, digits_of),
 ]
 ODD = frozenset(chr(code) for code in PLAIN) - set("ªº¹²³\xa0") | set("\xad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff")
 NAMED = re.compile(rf"(?i)[ _-](?:{NAMED_DOT})[ _-]")
+WRITTEN = re.compile(rf"(?:{NAMED_AT})[ _-]+[a-z0-9-]+\.[a-z0-9]")  # in lower case
 BRACKETED = re.compile(rf"(?i)[\[({{<]\s*(?:{NAMED_AT}|{NAMED_DOT}|[@.])\s*[\])}}>]")
 COUNTED = frozenset(DIGITS) | frozenset("0123456789")
 
@@ -92,6 +115,8 @@ def is_disguised(text: str) -> bool:
         return True
     if any(name in lower for name in NAMED_DOT.split("|")) and NAMED.search(text):
         return True
+    if WRITTEN.search(lower):
+        return True
     words = lower.replace(",", " ").replace("-", " ").split()
     return b"\1" * 6 in bytes(map(COUNTED.__contains__, words))
 
@@ -132,7 +157,9 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
         pieces, new_starts, new_ends, at = [], [], [], 0
         for match in pattern.finditer(plain):
             start, end = match.span()
-            new = put if isinstance(put, str) else put(match.group())
+            new = put if isinstance(put, str) else put(match)
+            if new is None:
+                continue
             pieces += plain[at:start], new
             new_starts += starts[at:start] + [starts[start]] * len(new)
             new_ends += ends[at:start] + [ends[end - 1]] * len(new)
