@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import chain
+from string import punctuation
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,18 +107,21 @@ NAMED = re.compile(rf"(?i)[ _-](?:{NAMED_DOT})[ _-]")
 WRITTEN = re.compile(rf"(?:{NAMED_AT})[ _-]+[a-z0-9-]+\.[a-z0-9]")  # in lower case
 BRACKETED = re.compile(rf"(?i)[\[({{<]\s*(?:{NAMED_AT}|{NAMED_DOT}|[@.])\s*[\])}}>]")
 COUNTED = frozenset(DIGITS) | frozenset("0123456789")
+SIGNS = punctuation + "«»‹›“”„‘’‚¿¡…"  # that can stand around words
 
 
 def is_disguised(text: str) -> bool:
     """Whether the text holds anything that the rewriting steps act on; most texts don't and are left alone."""
     lower = text.lower()
-    if (not text.isascii() and not ODD.isdisjoint(text)) or BRACKETED.search(text) or "&#" in text or "&commat" in lower:
+    if (not text.isascii() and not ODD.isdisjoint(text)) or BRACKETED.search(text) or "&#" in text:
+        return True
+    if "&commat" in lower or "&period" in lower:
         return True
     if any(name in lower for name in NAMED_DOT.split("|")) and NAMED.search(text):
         return True
     if WRITTEN.search(lower):
         return True
-    words = lower.replace(",", " ").replace("-", " ").split()
+    words = [word.strip(SIGNS) for word in lower.replace(",", " ").replace("-", " ").split()]
     return b"\1" * 6 in bytes(map(COUNTED.__contains__, words))
 
 
