@@ -21,16 +21,17 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def build_automaton(items: list[tuple[str | None, bytes]], window: int) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
+def build_automaton(items: list[tuple[str | None, bytes]], window: int, least: int = 1) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
     """Word numbers, and an automaton over them holding each item's windows of consecutive words.
 
-    An item of fewer words is one window. A window's value is its length and the items that have it.
+    An item of fewer words is one window, and one of fewer than `least` words has none. A window's value is
+    its length and the items that have it.
     """
     numbers: dict[bytes, int] = {}
     owners: dict[tuple[int, ...], set] = {}
     for item, text in items:
         words = [numbers.setdefault(word, len(numbers) + 1) for word in words_of(text)]
-        for at in range(max(len(words) - window, 0) + 1 if words else 0):
+        for at in range(max(len(words) - window, 0) + 1 if len(words) >= max(least, 1) else 0):
             owners.setdefault(tuple(words[at : at + window]), set()).add(item)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for words, ids in owners.items():
@@ -58,14 +59,16 @@ def scan(text: bytes, numbers: dict[bytes, int], automaton: ahocorasick.Automato
     return len(words), starts, ends, sorted(items - {None})
 
 
-def passage_finder(benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text", window: int = 10, words_per_part: int = 200_000):
+def passage_finder(
+    benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text", window: int = 10, words_per_part: int = 200_000, least: int = 1
+):
     """A column function giving, for a document text, a struct of `n_words`, `starts`, `ends` and `items`.
 
     A document word is hit if it lies in an occurrence of `window` consecutive words of a benchmark text
     (all its words, if fewer). `starts` and `ends` are the places of hit words in the original text, in
     characters; `items` are the ids, as strings, of benchmark rows with occurring windows. Words are runs
     of letters, digits and non-ASCII characters, A-Z lower-cased. Null texts have no words; benchmark
-    rows with a null id count for hits and not among items.
+    rows with a null id count for hits and not among items. Those of fewer than `least` words are left out.
 
     The benchmark is cut into parts of about `words_per_part` words. Each part is one broadcast automaton
     of bounded size, so a usual benchmark needs one scan of the texts and a huge one needs several.
@@ -79,7 +82,7 @@ def passage_finder(benchmark: DataFrame, item_column: str = "item_id", text_colu
     for part in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == part).collect()
         shared = spark.sparkContext.broadcast([(row.item, bytes(row.text)) for row in rows])
-        automaton = once_per_worker(shared, lambda items: build_automaton(items, window))
+        automaton = once_per_worker(shared, lambda items: build_automaton(items, window, least))
         finders.append(
             per_text(
                 lambda text, automaton=automaton: scan(text, *automaton()),
@@ -106,6 +109,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     return docs.select(F.col(id_column), find(F.col(text_column)).alias("found")).select(id_column, "found.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = 10) -> DataFrame:
-    """`docs` without the rows that hold a benchmark passage."""
-    return docs.where(F.size(passage_finder(benchmark, window=window)(F.col(text_column)).starts) == 0)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = 10, least: int = 5) -> DataFrame:
+    """`docs` without the rows that hold a benchmark passage of at least `least` words (`window`, if that is less).
+
+    Shorter items, such as the answers "yes" or "the king", are in many clean texts. They tell of a leak only beside
+    a longer passage, such as their question, and that one rejects the text anyway.
+    """
+    find = passage_finder(benchmark, window=window, least=min(least, window))
+    return docs.where(F.size(find(F.col(text_column)).starts) == 0)
