@@ -1,13 +1,15 @@
 """Secrets in texts: known patterns, and more found by a linear-chain conditional random field.
 
 The field tags the pieces of each candidate string and the words around it as begin, inside or outside
-of a secret. It learns from the matches of the known patterns in the corpus itself and finds secrets
-that no pattern describes but that look alike and stand in like places.
+of a secret. It learns from the matches of the known patterns in the corpus itself, and from made-up passwords
+after words that announce one. So it finds secrets that no pattern describes but that look alike or stand in like places.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -22,9 +24,16 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# A candidate is a run of at least 12 such characters with a digit in it; pieces of it and of the text
-# around it are words or single signs.
+# Candidates are the tokens, up to white space or quotes, that follow a word for a secret, and elsewhere runs of at least
+# 12 usual characters with a digit. Pieces of them and of the text around them are words or single signs.
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+CUE = re.compile(
+    r"(?i:passwor[dt]|passwd|passphrase|passcode|kennwort|contraseña|mot de passe|secret|token|credentials?|bearer"
+    r"|(?:api|access|private|auth)[_ -]?key|pwd|(?<![a-z])pass(?![a-z]))[A-Za-z0-9_-]*"
+)
+CUE_PARTS = ("pass", "secret", "token", "key", "pwd", "credential", "bearer", "kennwort", "contrase")  # each cue holds one
+TOKEN = re.compile(r"""[\s"'`:=]*([^\s"'`]+)""")
+TOKENS = 3  # so many after a word for a secret
 PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9\s]")
 OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 14
@@ -43,23 +52,61 @@ def find_known(text: str) -> Iterator[tuple[str, int, int, int]]:
         yield "hex", *match.span(), match.start()
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
+def candidates(text: str) -> list[tuple[int, int]]:
+    announced: list[tuple[int, int]] = []
+    lower = text.lower()
+    for cue in CUE.finditer(text) if any(part in lower for part in CUE_PARTS) else ():
+        at = cue.end()
+        for _ in range(TOKENS):
+            token = TOKEN.match(text, at)
+            if not token or "\n\n" in text[at : token.start(1)]:
+                break
+            at = token.end()
+            end = token.start(1) + len(token[1].rstrip(".,;:)]}>"))
+            if end - token.start(1) >= 4 and (not announced or announced[-1][1] <= token.start(1)):
+                announced.append((token.start(1), end))
+    found, i = list(announced), 0
     for match in RUN.finditer(text):
-        if any(char in match.group() for char in "0123456789"):
-            yield match.span()
+        while i < len(announced) and announced[i][1] <= match.start():
+            i += 1
+        if (i == len(announced) or match.end() <= announced[i][0]) and any(char in match.group() for char in "0123456789"):
+            found.append(match.span())
+    return sorted(found)
+
+
+def announcement(before: str, token: str) -> tuple[str, str]:
+    """How a word for a secret leads to the token (`-` without one), and that with the make-up of the token."""
+    cue = None
+    for cue in CUE.finditer(before):
+        pass
+    if not cue:
+        return "-", "-"
+    link = re.sub(r"[^\s\w:=\"'`]+", "", before[cue.end() :])
+    link = re.sub(r"\w+", "w", link.replace("'", '"').replace("`", '"')).replace(" ", "")[-3:]
+    kinds = (
+        any(map(str.isdigit, token)),
+        any(map(str.isupper, token[1:])) and any(map(str.islower, token)),
+        any(char in "!@#$%^&*?+~" for char in token),
+        any(char in "()[]{}<>.,/" for char in token),
+        len(token) >= 8,
+    )
+    return link, link + "".join("01"[kind] for kind in kinds)
 
 
 def observe(text: str, start: int, end: int, signs: int) -> tuple[list[tuple[int, int]], list[bool], list[list[int]]]:
     """Pieces around a candidate: their spans, whether they lie in it, and the feature buckets of each.
 
-    Features are the shape of a piece, its neighbours and `signs`, how much the file looks like code.
+    Features are the shape of a piece, its neighbours, what announces the candidate and `signs`, how much the
+    file looks like code.
     """
     low = max(0, start - BEFORE)
+    link, make_up = announcement(text[low:start], text[start:end])
     spans = [(low + m.start(), low + m.end()) for m in PIECE.finditer(text[low : end + AFTER])]
     pieces = [text[a:b] for a, b in spans]
     words = [piece.lower() if len(piece) < 12 and not any(map(str.isdigit, piece)) else "#" for piece in pieces]
     words = ["^", "^", *words, "$"]
     rows = []
+    inside = [start <= a and b <= end for a, b in spans]
     for i, piece in enumerate(pieces):
         kinds = "".join("0" if c.isdigit() else "A" if c.isupper() else "a" for c in piece)
         switches = min(sum(map(str.__ne__, kinds, kinds[1:])), 6) // 2  # random strings change kind often
@@ -72,9 +119,11 @@ def observe(text: str, start: int, end: int, signs: int) -> tuple[list[tuple[int
             f"p{words[i]} {words[i + 1]}",
             f"n{words[i + 3]}",
             f"f{signs}k{switches}",
+            f"c{link}" if inside[i] else "c",
+            f"m{make_up}" if inside[i] else "m",
         )
         rows.append([crc32(name.encode()) % BUCKETS for name in names])
-    return spans, [start <= a and b <= end for a, b in spans], rows
+    return spans, inside, rows
 
 
 def code_signs(text: str) -> int:
@@ -169,11 +218,38 @@ def examples(text: bytes) -> tuple[list[str], list[int], list[int], list[int], l
     return tuple(map(list, zip(*rows)))
 
 
+def made_examples(number: int = 600) -> list[tuple[list[bool], list[list[int]], list[int]]]:
+    """Invented passwords of many forms after words that announce them, and as many harmless words in such places."""
+    pick, rows = random.Random(0), []
+    harmless = ["short", "none", "null", "None", "string", "required", "value", "field", "reset", "manager", "expired", "garden", "must", "with", "your"]
+    harmless += ["get_token()", "self.password", "os.environ", "config.secret", "<password>", "request.token", "String", "settings"]
+    for i in range(number):
+        cue = pick.choice(["password", "pwd", "passwd", "secret", "token", "api_key", "DB_PASS", "Passwort", "passphrase", "credentials"])
+        quoted = pick.random() < 0.5
+        signs = pick.choice(["", "!@#$%^&*?+-_"])
+        if i % 2:
+            link = pick.choice([' = "', '="', ': "', '": "', " = '"] if quoted else ["=", ": ", " = ", " is ", " for admin: ", " "])
+            letters = string.ascii_lowercase if quoted and pick.random() < 0.3 else string.ascii_letters
+            digits = string.digits * 2 if not quoted or pick.random() < 0.6 else ""
+            value = "".join(pick.choices(letters + digits + signs * 2, k=pick.randint(6, 18)))
+            value += pick.choice(digits) if digits else pick.choice(letters)
+        else:
+            link, value = pick.choice(["=", ": ", " = ", " is ", " ", " of the ", " for "]), pick.choice(harmless)
+        before = pick.choice(["", "the ", "and then my ", "x = 1\n", "{ "]) + cue + link
+        text = before + value + (link[-1] if i % 2 and quoted else "") + pick.choice(["", " and", "\n", " ok"])
+        _, inside, buckets = observe(text, len(before), len(before) + len(value), pick.randrange(4))
+        tags = [INSIDE if i % 2 and within else OUTSIDE for within in inside]
+        if INSIDE in tags:
+            tags[tags.index(INSIDE)] = BEGIN
+        rows.append((inside, buckets, tags))
+    return rows
+
+
 def fit(docs: DataFrame, text_column: str = "text", max_rows: int = 2_000) -> tuple[np.ndarray, np.ndarray]:
     """Learn from at most `max_rows` candidates that known patterns match and as many that they don't.
 
     Both are the first by a hash of their context, from all documents. Candidates over 1,000 characters
-    teach nothing, nor do unmatched ones that look like secrets. Without candidates the weights are zero.
+    teach nothing, nor do unmatched ones that look like secrets. Made-up passwords are learned from as well.
     """
     find = per_text(examples, text="array<string>", start="array<int>", end="array<int>", signs="array<int>", secret="array<int>")
     found = docs.select(find(F.col(text_column)).alias("c"))
@@ -189,7 +265,8 @@ def fit(docs: DataFrame, text_column: str = "text", max_rows: int = 2_000) -> tu
         if INSIDE in tags:
             tags[tags.index(INSIDE)] = BEGIN
         rows.append((inside_run, buckets, tags))
-    return train(without_doubtful(rows[::2], rows[1::2]) + without_doubtful(rows[1::2], rows[::2]), passes=4)
+    made = made_examples()
+    return train(without_doubtful(rows[::2], rows[1::2] + made) + without_doubtful(rows[1::2], rows[::2] + made) + made, passes=4)
 
 
 def without_doubtful(rows: list[tuple], others: list[tuple]) -> list[tuple]:
