@@ -74,7 +74,7 @@ def nearest(
     Queries are the rows whose id is divisible by `every`. The score is the cosine in double precision; ties go
     to the smaller id. With fewer than `k` candidates all are returned. Left out are rows with a null id and vectors
     that are null, zero, of another length than most, or hold null or non-finite components. Rows that
-    repeat an id are candidates of their own for other ids.
+    repeat an id are candidates of their own for other ids; as a query an id is searched once, by its least vector.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -111,7 +111,9 @@ def nearest(
 
     along = keyed.select("id", "v", F.posexplode("keys").alias("curve", "key"))
     along = along.repartitionByRange("curve", "key", "id").sortWithinPartitions("curve", "key", "id").select("id", "v")
-    floors = along.mapInArrow(windows, "id bigint, floor double").groupBy("id").agg(F.max("floor").alias("floor"))
+    floors = along.mapInArrow(windows, "id bigint, floor double").groupBy("id")
+    # Rows that share an id can hold different vectors; the least floor is right for each.
+    floors = floors.agg(F.when(F.count("*") > curves, F.min("floor")).otherwise(F.max("floor")).alias("floor"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, column, floor in _cut(batches, BLOCK):
@@ -127,7 +129,7 @@ def nearest(
     in_order = keyed.select("id", "v", F.get("keys", F.lit(0)).alias("key"), F.lit(0.0).alias("floor"))
     blocks = in_order.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "v", "floor")
     blocks = stored(blocks.mapInArrow(pack, packed_schema), "neighbours")
-    queries = in_order.where(is_query).drop("floor").join(floors, "id")
+    queries = in_order.where(is_query).groupBy("id").agg(F.min(F.struct("v", "key")).alias("q")).select("id", "q.*").join(floors, "id")
     queries = queries.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "v", "floor")
     queries = queries.mapInArrow(pack, packed_schema)
     # Every block of queries meets every block of vectors, in groups of 16 blocks that share a copy of the queries.

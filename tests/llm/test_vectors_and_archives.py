@@ -28,6 +28,13 @@ def test_nearest_equals_brute_force(spark):
     assert neighbours.nearest(table.where("false")).collect() == []
 
 
+def test_repeated_query_has_each_neighbour_once(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).normal(size=(40, 6)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    repeated = spark.createDataFrame([*rows, rows[0], rows[0]], table.schema)
+    assert sorted(neighbours.nearest(repeated).collect()) == sorted(neighbours.nearest(table).collect())
+
+
 @pytest.mark.parametrize("range_bytes", [64 << 20, 200])
 def test_archives_round_trip(spark, scratch, range_bytes):
     noise = "".join(map(chr, np.random.default_rng(1).integers(32, 50_000, 60_000)))
