@@ -248,13 +248,15 @@ def made_examples(number: int = 600) -> list[tuple[list[bool], list[list[int]],
 def fit(docs: DataFrame, text_column: str = "text", max_rows: int = 2_000) -> tuple[np.ndarray, np.ndarray]:
     """Learn from at most `max_rows` candidates that known patterns match and as many that they don't.
 
-    Both are the first by a hash of their context, from all documents. Candidates over 1,000 characters
+    Both are the first distinct ones by a hash of their context, from all documents. Candidates over 1,000 characters
     teach nothing, nor do unmatched ones that look like secrets. Made-up passwords are learned from as well.
     """
     find = per_text(examples, text="array<string>", start="array<int>", end="array<int>", signs="array<int>", secret="array<int>")
     found = docs.select(find(F.col(text_column)).alias("c"))
     found = found.select(F.inline(F.arrays_zip("c.text", "c.start", "c.end", "c.signs", "c.secret")))
     found = found.toDF("text", "start", "end", "signs", "secret")
+    # One row per context, so that a passage in many documents can't fill the sample.
+    found = found.groupBy("text", "start", "end").agg(F.min("signs").alias("signs"), F.max("secret").alias("secret"))
     order = [F.xxhash64("text", "start"), F.col("text"), F.col("start")]
     known = found.where("secret >= 0").orderBy(*order).limit(max_rows)
     sample = known.union(found.where("secret < 0").orderBy(*order).limit(max_rows)).collect()
