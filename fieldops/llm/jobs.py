@@ -6,11 +6,24 @@ The folder holds `documents(doc_id, text, source, ...)`, `labels(doc_id, toxic,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.llm import decontaminate, licenses, line_dedup, mixing, neighbours, pii, secret_scan, simhash, toxicity, warc
-from fieldops.session import run_folder
+from fieldops.llm import (
+    clustering,
+    decontaminate,
+    languages,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    pii,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
+from fieldops.session import run_folder, stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +98,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every fiftieth vector."""
     return neighbours.nearest(table(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector, its distance to the centroid, and how tight each cluster and all of them are."""
+    found = stored(clustering.cluster(table(spark, data_dir, "embeddings")), "clusters")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row per cluster
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out, and all languages found in it."""
+    found = languages.identify_languages(table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("language", "lang_pred")
