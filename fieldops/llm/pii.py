@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from itertools import chain
 from string import punctuation
 
@@ -45,9 +46,8 @@ DIGIT_NAMES = [
 ]
 DIGITS = {name: str(digit) for digit, names in enumerate(DIGIT_NAMES) for name in names}
 # "At the dot in the corner" names no domain, though "in" is a top domain; after such words only the usual ones count.
-USUAL_TOPS = "com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|us|ch|at|it|nl"
-ARTICLES = "the|a|an|this|that|each|every"
-TOPS = "|".join(sorted(TOP_DOMAINS, key=len, reverse=True))
+USUAL_TOPS = frozenset("com org net edu gov info io co eu de fr es uk us ch at it nl".split())
+ARTICLES = frozenset("the a an this that each every".split())
 
 
 def _plain_characters() -> dict[int, str]:
@@ -68,43 +68,84 @@ def _plain_characters() -> dict[int, str]:
 PLAIN = _plain_characters()
 INVISIBLE = r"\u00ad\u200b-\u200f\u2060\ufeff"
 NAMED_AT, NAMED_DOT = "at|arroba|ät", "dot|punkt|punto|point"
-DOTTED = rf"[a-z0-9-]+(?:(?:\.|[ _-]+(?:{NAMED_DOT})[ _-]+)[a-z0-9-]+)*?[ _-]+(?:{NAMED_DOT})[ _-]+"
+AT_WORDS, DOT_WORDS = frozenset(NAMED_AT.split("|")), frozenset(NAMED_DOT.split("|"))
+ATOM = re.compile(r"(?i)[a-z0-9]+|ät")
 MAIL_WORDS = re.compile(r"(?i)\b(?:e-?mails?|mail|mailto|contact|reach|write|courriel|contacter|kontakt|correo|contacto)\b")
 NAME = "|".join(sorted(DIGITS, key=len, reverse=True))
 SPELLED = re.compile(rf"(?i)(?:\bplus[\s,-]+)?\b(?:{NAME})(?:[\s,-]+(?:{NAME}|[0-9]))" + r"{6,}\b")
 
 
-def at_sign(match: re.Match) -> str | None:
-    """An at sign, if the word before a spelled "at" looks like a mailbox or the text before it speaks of mail."""
-    before = match.string[max(0, match.start() - 64) : match.start()]
-    box = re.search(r"[A-Za-z0-9._%+-]*$", before)
-    named = re.search(r"[A-Za-z]", box[0]) and re.search(r"[0-9._]", box[0].strip("."))
-    return "@" if named or MAIL_WORDS.search(before[: box.start()]) else None
+def names_mailbox(before: str) -> bool:
+    """Whether the text before a spelled "at" ends like a mailbox or speaks of mail."""
+    box = re.search(r"[A-Za-z0-9._%+-]*$", before)[0]
+    named = re.search(r"[A-Za-z]", box) and re.search(r"[0-9._]", box.strip("."))
+    return bool(named or MAIL_WORDS.search(before[: len(before) - len(box)]))
+
+
+def spelled_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """`(start, end, sign)` of "at" and "dot" in words between the parts of an address.
+
+    One walk from the right finds, for every word, whether a domain starts there: parts joined by hyphens and dots,
+    with a top domain after the last dot. An "at" counts if that domain has its last dot in words, or if what stands
+    before it looks like a mailbox. Time grows in proportion to the text.
+    """
+    atoms = [(match.start(), match.end(), match.group().lower()) for match in ATOM.finditer(text)]
+    if not any(word in AT_WORDS or word in DOT_WORDS for _, _, word in atoms):
+        return
+    gaps = [text[a[1] : b[0]] for a, b in zip(atoms, atoms[1:])] + ["", ""]
+    apart = [bool(gap) and not gap.strip(" _-") for gap in gaps]
+    written, spelled, usual = 1, 2, 4  # how the last dot of a domain stands, and whether its top domain is a usual one
+    domain = [0] * (len(atoms) + 2)
+    for i in range(len(atoms) - 2, -1, -1):
+        if gaps[i] == "." or (apart[i] and not gaps[i].strip("-")):
+            domain[i] |= domain[i + 1]
+        for dotted, following, kind in (
+            (gaps[i] == ".", i + 1, written),
+            (apart[i] and atoms[i + 1][2] in DOT_WORDS and apart[i + 1], i + 2, spelled),
+        ):
+            if dotted:
+                _, end, word = atoms[following]
+                domain[i] |= domain[following]
+                if word in TOP_DOMAINS and not re.match(r"\w", text[end : end + 1]):
+                    domain[i] |= kind | (usual if word in USUAL_TOPS and kind == spelled else 0)
+    at, before = 0, ""
+    for i in range(1, len(atoms) - 1):
+        start, end = atoms[i - 1][1], atoms[i + 1][0]
+        if start < at or not (apart[i - 1] and apart[i]):
+            continue
+        sign = "." if atoms[i][2] in DOT_WORDS else ""
+        if atoms[i][2] in AT_WORDS and domain[i + 1]:
+            sure = domain[i + 1] & usual or (domain[i + 1] & spelled and atoms[i + 1][2] not in ARTICLES)
+            sign = "@" if sure or names_mailbox((before + text[max(at, start - 64) : start])[-64:]) else ""
+        if sign:
+            before = (before + text[max(at, start - 64) : start])[-64:] + sign
+            at = end
+            yield start, end, sign
 
 
 def digits_of(match: re.Match) -> str:
     return "".join("+" if w == "plus" else DIGITS.get(w, w) for w in re.split(r"[\s,-]+", match.group().lower()))
 
 
-# What to look for and what to put for it: a text, or a function of the match that may give None to leave it.
+def each(pattern: str, put: str | Callable[[re.Match], str]) -> Callable[[str], Iterator[tuple[int, int, str]]]:
+    """A rewriting step that puts a text, or a function of the match, for every match of a pattern."""
+    compiled = re.compile(pattern)
+    return lambda text: ((*match.span(), put if isinstance(put, str) else put(match)) for match in compiled.finditer(text))
+
+
+# Steps in order; each yields what to replace in the text that the steps before it left.
 REWRITES = [
-    (re.compile(f"[{INVISIBLE}]+"), ""),
-    (re.compile(rf"(?i)\s*[\[({{<]\s*(?:{NAMED_AT}|@)\s*[\])}}>]\s*|&#0*64;|&#x40;|&commat;"), "@"),
-    (re.compile(rf"(?i)\s*[\[({{<]\s*(?:{NAMED_DOT}|\.)\s*[\])}}>]\s*|&#0*46;|&#x2e;|&period;"), "."),
-    (
-        re.compile(
-            rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_AT})[ _-]+"
-            rf"(?={DOTTED}(?:{USUAL_TOPS})\b|(?!(?:{ARTICLES})[ _-]){DOTTED}(?:{TOPS})\b)"
-        ),
-        "@",
-    ),
-    (re.compile(rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_DOT})[ _-]+(?=[a-z0-9])"), "."),
-    (re.compile(rf"(?i)(?<=[a-z0-9])[ _-]+(?:{NAMED_AT})[ _-]+(?=(?:[a-z0-9-]+\.)+(?:{TOPS})\b)"), at_sign),
-    (SPELLED, digits_of),
+    each(f"[{INVISIBLE}]+", ""),
+    each(rf"(?i)(?<!\s)\s*[\[({{<]\s*(?:{NAMED_AT}|@)\s*[\])}}>]\s*|&#0*64;|&#x40;|&commat;", "@"),
+    each(rf"(?i)(?<!\s)\s*[\[({{<]\s*(?:{NAMED_DOT}|\.)\s*[\])}}>]\s*|&#0*46;|&#x2e;|&period;", "."),
+    spelled_signs,
+    each(SPELLED.pattern, digits_of),
 ]
 ODD = frozenset(chr(code) for code in PLAIN) - set("ªº¹²³\xa0") | set("\xad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff")
 NAMED = re.compile(rf"(?i)[ _-](?:{NAMED_DOT})[ _-]")
-WRITTEN = re.compile(rf"(?:{NAMED_AT})[ _-]+[a-z0-9-]+\.[a-z0-9]")  # in lower case
+WRITTEN = re.compile(r"[a-z0-9]\.[a-z]{2}")  # in lower case
+AT = re.compile(rf"[ _-](?:{NAMED_AT})[ _-]")
+LONGEST_DOMAIN = 253
 BRACKETED = re.compile(rf"(?i)[\[({{<]\s*(?:{NAMED_AT}|{NAMED_DOT}|[@.])\s*[\])}}>]")
 COUNTED = frozenset(DIGITS) | frozenset("0123456789")
 SIGNS = punctuation + "«»‹›“”„‘’‚¿¡…"  # that can stand around words
@@ -119,7 +160,7 @@ def is_disguised(text: str) -> bool:
         return True
     if any(name in lower for name in NAMED_DOT.split("|")) and NAMED.search(text):
         return True
-    if WRITTEN.search(lower):
+    if any(AT.search(lower, max(0, dot.start() - LONGEST_DOMAIN), dot.end()) for dot in WRITTEN.finditer(lower)):
         return True
     words = [word.strip(SIGNS) for word in lower.replace(",", " ").replace("-", " ").split()]
     return b"\1" * 6 in bytes(map(COUNTED.__contains__, words))
@@ -136,7 +177,7 @@ def find_plain(text: str) -> Iterator[tuple[str, int, int]]:
             last = domain.end()
             yield "email", start, last
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.group().split(".")):
             yield "ip", *match.span()
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 12 and is_card(match.group()):
@@ -157,13 +198,9 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     """The text with disguises undone, and the start and end in `text` of what each character stands for."""
     plain = text.translate(PLAIN)
     starts, ends = list(range(len(text))), list(range(1, len(text) + 1))
-    for pattern, put in REWRITES:
+    for step in REWRITES:
         pieces, new_starts, new_ends, at = [], [], [], 0
-        for match in pattern.finditer(plain):
-            start, end = match.span()
-            new = put if isinstance(put, str) else put(match)
-            if new is None:
-                continue
+        for start, end, new in step(plain):
             pieces += plain[at:start], new
             new_starts += starts[at:start] + [starts[start]] * len(new)
             new_ends += ends[at:start] + [ends[end - 1]] * len(new)
@@ -186,7 +223,13 @@ def find_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[s
         if digits <= 15 and match.span() not in cards:
             found.append(("phone", *match.span(), ""))
     spans = {(kind, start, end) for kind, start, end, new in found if text[start:end] != new}
-    return [s for s in spans if not any(k == s[0] and a <= s[1] and s[2] <= b for k, a, b in known)]
+    plain_ones = {kind: sorted((a, b) for k, a, b in known if k == kind) for kind in KINDS}
+
+    def covered(kind: str, start: int, end: int) -> bool:
+        before = bisect_right(plain_ones[kind], (start, len(text)))  # these don't overlap, so only the last can cover
+        return before > 0 and end <= plain_ones[kind][before - 1][1]
+
+    return [span for span in spans if not covered(*span)]
 
 
 def scan(text: bytes) -> tuple:

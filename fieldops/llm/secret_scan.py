@@ -10,7 +10,9 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -52,6 +54,22 @@ def find_known(text: str) -> Iterator[tuple[str, int, int, int]]:
         yield "hex", *match.span(), match.start()
 
 
+class Overlaps:
+    """Spans that can be asked in logarithmic time where they first touch another span."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        ordered = sorted(spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def first(self, start: int, end: int) -> int | None:
+        """The first place in `start` to `end` that one of the spans holds, or None."""
+        before = bisect_right(self.starts, start)
+        if before and self.reach[before - 1] > start:
+            return start
+        return self.starts[before] if before < len(self.starts) and self.starts[before] < end else None
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     announced: list[tuple[int, int]] = []
     lower = text.lower()
@@ -192,9 +210,9 @@ def decode(inside_run: list[bool], buckets: list[list[int]], emit: np.ndarray, s
 
 def find_learned(text: str, known: list[tuple[str, int, int, int]], emit: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int]]:
     """Spans the field tags as secrets, except those that overlap a known one."""
-    signs = None
+    signs, taken = None, Overlaps((a, b) for _, a, b, _ in known)
     for start, end in candidates(text):
-        if any(a < end and start < b for _, a, b, _ in known):
+        if taken.first(start, end) is not None:
             continue
         signs = code_signs(text) if signs is None else signs
         spans, inside_run, buckets = observe(text, start, end, signs)
@@ -209,12 +227,12 @@ def examples(text: bytes) -> tuple[list[str], list[int], list[int], list[int], l
     spans = [span for span in candidates(text) if span[1] - span[0] <= 1000]
     if not spans:
         return [], [], [], [], []
-    secrets = [(secret, end) for _, _, end, secret in find_known(text)]
+    secrets = Overlaps((secret, end) for _, _, end, secret in find_known(text))
     signs, rows = code_signs(text), []
     for start, end in spans:
         low = max(0, start - BEFORE)
-        begins = [max(a, start) - low for a, b in secrets if a < end and start < b]
-        rows.append((text[low : end + AFTER], start - low, end - low, signs, min(begins, default=-1)))
+        begin = secrets.first(start, end)
+        rows.append((text[low : end + AFTER], start - low, end - low, signs, -1 if begin is None else begin - low))
     return tuple(map(list, zip(*rows)))
 
 

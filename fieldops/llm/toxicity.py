@@ -78,27 +78,34 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, settings: Se
 
     `labels(doc_id, toxic)`; rows with a null in either are left out, and repeated ones count again. At most
     `max_rows` labelled documents are used, the first in order of a hash of their ids. Features are computed
-    in parallel; one task trains on their bucket numbers, and only the few weights that L1 leaves are
-    broadcast. Without any labelled row every score is 0.5.
+    in parallel, where the texts are; one task trains on their bucket numbers, and only the few weights that L1
+    leaves are broadcast. Without any labelled row nothing is known to be toxic and every score is 0.
     """
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = chosen.select(F.col("doc_id").alias("labelled"), (F.col("toxic") > 0).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "label").limit(max_rows)
     extract = per_text(lambda text: (features(text).tobytes(),), buckets="binary")
-    rows = docs.join(chosen, docs["doc_id"] == chosen["labelled"]).select(
-        "labelled", "label", extract(docs["text"]).buckets.alias("buckets")
-    )
+    texts = docs.select(F.col("doc_id").alias("labelled"), F.col("text"))
+    rows = texts.join(F.broadcast(chosen), "labelled")  # at most `max_rows` ids and labels
+    rows = rows.select("labelled", "label", extract(F.col("text")).buckets.alias("buckets"))
 
     def learn(batches):
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        rows = [] if table is None else [(np.frombuffer(b, np.int32), y) for b, y in zip(table["buckets"].to_pylist(), table["label"].to_pylist())]
+        rows = [
+            (np.frombuffer(buckets, np.int32), label)
+            for batch in batches
+            for buckets, label in zip(batch.column("buckets").to_pylist(), batch.column("label").to_pylist())
+        ]
+        if not rows:
+            return
         used, values, intercept = train(rows, settings)
         yield pa.RecordBatch.from_pydict({"used": [used.tolist()], "values": [values.tolist()], "intercept": [intercept]})
 
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("labelled", "label"), F.xxhash64("buckets"))
     model = ordered.mapInArrow(learn, "used array<bigint>, values array<double>, intercept double").first()
-    shared = docs.sparkSession.sparkContext.broadcast((model.used, model["values"]) if model else ([], []))
-    intercept = model.intercept if model else 0.0
+    if model is None:
+        return per_text(lambda text: (0.0,), score="double")
+    intercept = model.intercept
+    shared = docs.sparkSession.sparkContext.broadcast((model.used, model["values"]))
     weights = once_per_worker(shared, _weight_table)
     return per_text(lambda text: (sigmoid(float(weights()[features(text)].sum()) + intercept),), score="double")
 
@@ -120,5 +127,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """`docs` without the rows whose text scores 0.5 or more."""
+    """`docs` without the rows whose text scores 0.5 or more.
+
+    Null and empty texts stay, unless most labelled documents are toxic. Without any label all rows stay.
+    """
     return docs.where(fit(docs, labels, max_rows)(F.col("text")).score < 0.5)
