@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import decontaminate, line_dedup, mixing, simhash, toxicity
+from fieldops.llm.common import free_name
 from fieldops.llm.jobs import table
 from fieldops.session import stored
 
@@ -22,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that at least five of them share; the largest id keeps its own."""
     columns = docs.columns
-    cleaned = line_dedup.drop_repeated_lines(docs, lines_column="lines_before", dropped_column="lines_dropped")
+    counts = {"lines_column": free_name(docs, "lines_before"), "dropped_column": free_name(docs, "lines_dropped")}
+    cleaned = line_dedup.drop_repeated_lines(docs, **counts)
     if "n_chars" in columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(columns)
