@@ -26,7 +26,7 @@ from fieldops.operators.filters import filter_collections, filter_deliveries
 from fieldops.plans import export, refresh, reports, sync
 from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA, FEED_PAGE_SCHEMA, RECEIPT_FETCH_SCHEMA
 from fieldops.session import run_folder
-from fieldops.sources import files, tables
+from fieldops.sources import pages, tables
 from fieldops.sources.receipts import Transport, request_receipts
 from fieldops.streaming import receipt_stream, sync_stream
 
@@ -107,9 +107,9 @@ def top_collection_words_compat(spark: SparkSession, data_dir: str, k: int = 8,
     return cr.top_words_compat(_collections(spark, data_dir, **filters), k)
 
 
-def collection_detail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """The eleven-column detail listing with each round's treatment rate, newest first."""
-    return cr.collection_detail(_collections(spark, data_dir, **filters))
+def collection_detail(spark: SparkSession, data_dir: str, display: bool = False, **filters) -> DataFrame:
+    """The eleven-column detail listing with each round's treatment rate, newest first; `display` gives the names users see."""
+    return cr.collection_detail(_collections(spark, data_dir, **filters), display)
 
 
 def support_requests(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
@@ -180,9 +180,9 @@ def delivery_daily_trend(spark: SparkSession, data_dir: str, **filters) -> DataF
     return dr.daily_trend(_deliveries(spark, data_dir, **filters))
 
 
-def delivery_detail(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """The twelve-column delivery listing, newest first."""
-    return dr.delivery_detail(_deliveries(spark, data_dir, **filters))
+def delivery_detail(spark: SparkSession, data_dir: str, display: bool = False, **filters) -> DataFrame:
+    """The twelve-column delivery listing, newest first; `display` gives the names users see."""
+    return dr.delivery_detail(_deliveries(spark, data_dir, **filters), display)
 
 
 def delivery_fill_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,6 +299,16 @@ def delivery_conform(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.schema(DELIVERY_SCHEMA).parquet(out)
 
 
+def landed_page_scan(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
+    """Every submission on the landed feed pages with its page and place there, and every page or entry that can't be read.
+
+    Reads the table `feed_pages`, or the page files under `pages_dir`.
+    """
+    if pages_dir:
+        return pages.scan_submission_pages(spark, pages_dir)
+    return pages.page_submissions(spark.read.schema(FEED_PAGE_SCHEMA).parquet(tables.table_path(data_dir, tables.FEED_PAGES)))
+
+
 # Receipts, notes and exports ---------------------------------------------------------------
 
 
@@ -318,14 +328,14 @@ def receipt_lookup(spark: SparkSession, data_dir: str, labels: list[str] | None
     return receipts.receipt_lookup(_deliveries(spark, data_dir, **filters), labels)
 
 
-def receipt_download(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_download(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Every delivery with a receipt URL and the outcome of its landed downloads."""
-    return receipts.receipt_download(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+    return receipts.receipt_download(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir, log_dir))
 
 
-def receipt_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_file_names(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Download file name and extension of every successfully fetched receipt."""
-    return receipts.receipt_file_names(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+    return receipts.receipt_file_names(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir, log_dir))
 
 
 def receipt_fetch(
@@ -333,13 +343,12 @@ def receipt_fetch(
 ) -> DataFrame:
     """Request every receipt photo that is still missing and add the attempts to the log in `log_dir`.
 
-    Attempts that `log_dir` already holds count as well as those of the stored table, so a URL is left
-    out once it has succeeded. Returns this run's attempts. Without a transport no request is sent.
+    The other receipt jobs see the new photos if they are given the same `log_dir`, or without it if that is the
+    folder of the stored `receipt_fetches` table. A URL is left out once it has succeeded. Returns this run's
+    attempts. Without a transport no request is sent.
     """
     log = log_dir or run_folder(spark, "receipt_fetch")
-    earlier = tables.read_receipt_fetches(spark, data_dir)
-    if files.exists(spark, log):
-        earlier = earlier.unionByName(spark.read.schema(RECEIPT_FETCH_SCHEMA).option("recursiveFileLookup", "true").parquet(log))
+    earlier = tables.read_receipt_fetches(spark, data_dir, log)
     missing = receipts.missing_receipts(tables.read_deliveries(spark, data_dir), earlier)
     last_id = earlier.agg(F.max("fetch_id")).first()[0] or 0
     run = os.path.join(log, f"run-{uuid.uuid4().hex}")
@@ -347,9 +356,9 @@ def receipt_fetch(
     return spark.read.schema(RECEIPT_FETCH_SCHEMA).parquet(run)
 
 
-def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_backlog(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Deliveries whose receipt photo was never downloaded successfully."""
-    return receipts.receipt_backlog(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir))
+    return receipts.receipt_backlog(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir, log_dir))
 
 
 def delivery_notes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -366,11 +375,11 @@ def delivery_note_register(spark: SparkSession, data_dir: str, as_of=None, out_d
     return written.select("id", "note_number", "document_name", "date", "provenance", "tonnage", "observation")
 
 
-def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_name_collisions(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Receipt download names and note numbers shared by several deliveries, so downloads and
     printed notes that would overwrite each other can be renamed."""
     deliveries = tables.read_deliveries(spark, data_dir)
-    names = receipts.receipt_file_names(deliveries, tables.read_receipt_fetches(spark, data_dir)).select(
+    names = receipts.receipt_file_names(deliveries, tables.read_receipt_fetches(spark, data_dir, log_dir)).select(
         F.lit("receipt_file").alias("kind"), F.col("file_name").alias("name"), "id"
     )
     return notes.name_collisions(names.unionByName(notes.note_numbers(deliveries)))
@@ -662,14 +671,14 @@ def collection_report(
 
 
 def delivery_report(
-    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, **filters
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, log_dir: str | None = None, **filters
 ) -> DataFrame:
     """Every part of the delivery report for one filter, written together; returns the manifest."""
     out = out_dir or run_folder(spark, "delivery_report")
     return reports.delivery_report(
         spark,
         tables.read_deliveries(spark, data_dir),
-        tables.read_receipt_fetches(spark, data_dir),
+        tables.read_receipt_fetches(spark, data_dir, log_dir),
         out,
         as_of or today_utc(),
         **filters,

@@ -13,12 +13,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators.merge import COLLECTION_MERGE, DELIVERY_MERGE, MergeSpec, merge
 from fieldops.operators.filters import month_column
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries, submission_id
+from fieldops.schemas import LANDING_SCHEMA
 from fieldops.sources import files
 
 LANDING_COLUMNS = ("landing_id", "page_file", "page_pos", "fetched_at", "payload")
@@ -88,16 +89,10 @@ def run_sync(
         return SyncResult("empty", 0, 0, 0, None, None)
     table_path = new_version_path(target_dir)
     quarantine_path = os.path.join(table_path + "-quarantine")
-    counts = Observation("sync")
-    normalised = normalise(landings, keep=("fetched_at",)).observe(
-        counts,
-        F.count(F.lit(1)).alias("fetched"),
-        F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("rejected"),
-    )
-    write_table_version(merge(stored, normalised, spec), spec.date_column, table_path)
+    write_table_version(merge(stored, normalise(landings, keep=("fetched_at",)), spec), spec.date_column, table_path)
     keyless(landings).select(*LANDING_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
-    metrics = counts.get
-    fetched, rejected = int(metrics["fetched"]), int(metrics["rejected"])
+    # Counted from the files, not while writing: a repeated task would count its rows twice.
+    fetched, rejected = landings.count(), spark.read.schema(LANDING_SCHEMA).parquet(quarantine_path).count()
     result = SyncResult("success", fetched, fetched - rejected, rejected, table_path, quarantine_path)
     write_summary(spark, table_path + "-summary.json", result)
     return result

@@ -41,24 +41,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def concat(spark: SparkSession, sources: list[str], target: str, header: str | None = None) -> None:
-    """Write `header` (plus a newline) then the bytes of every source, in order, into `target`.
+def move_only_part(spark: SparkSession, folder: str, target: str) -> None:
+    """Give the single part file that a job of this run wrote into `folder` its final name, and remove the folder.
 
-    The bytes are copied by the JVM, not through Python.
+    Fails if `target` already exists.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst, dst_fs = _path(spark, target)
-    out = dst_fs.create(dst, False)
-    try:
-        if header is not None:
-            out.write(bytearray((header + "\n").encode("utf-8")))
-        for source in sources:
-            src, fs = _path(spark, source)
-            stream = fs.open(src)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+    (part,) = [name for name in children(spark, folder) if name.startswith("part-")]
+    source, fs = _path(spark, f"{folder}/{part}")
+    final, _ = _path(spark, target)
+    if fs.exists(final) or not fs.rename(source, final):
+        raise FileExistsError(target)
+    fs.delete(source.getParent(), True)

@@ -1,43 +1,89 @@
-"""Landed page files: the JSON documents a paged form feed returns, stored as fetched.
+"""Page documents of a form feed, read entry by entry.
 
-A page is ``{"results": [submission, ...], "next": url-or-null}``. Submission values are read
-as text (JSON numbers and nested lists arrive as their JSON text), into a map so that keys
-differing only by case and absent keys stay distinct.
+A page is one JSON object ``{"results": [submission, ...], "next": url-or-null}``. A page that was cut off, or an entry
+that is no submission, costs only itself and comes out as a row that says what is wrong with it. Python reads the
+documents, because Spark's own JSON functions rewrite numbers (`1.10` becomes `1.1`) and drop pages that repeat a key.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("results", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-        T.StructField("next", T.StringType()),
+from fieldops.session import ship_package
+
+ENTRIES = "array<struct<page_pos: int, payload: map<string, string>, problem: string, content: string>>"
+UNREADABLE = "page is not one complete JSON object"
+NO_LIST = "results are not a list"
+NO_OBJECT = "entry is not an object"
+
+
+class Number(str):
+    """A JSON number as it was sent."""
+
+
+def no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def json_text(value) -> str:
+    """The compact JSON text of a parsed value, numbers as sent."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(item)}" for key, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def answer(value) -> str | None:
+    """An answer as the payload keeps it: texts as they are, null as null, anything else as its JSON text."""
+    text = value if value is None or type(value) is str else json_text(value)
+    return text and text.encode("utf-8", "replace").decode("utf-8")  # half a surrogate pair is no text
+
+
+def page_entries(body: str | None) -> list[tuple[int | None, dict | None, str | None, str | None]]:
+    """`(page_pos, payload, problem, content)` per entry of a page; `content` is what could not be used.
+
+    An unreadable page gives one row without a position. Of a repeated key the last answer counts. A page without
+    results gives nothing.
+    """
+    try:
+        page = json.loads(body or "", parse_int=Number, parse_float=Number, parse_constant=no_constant)
+    except (ValueError, RecursionError):
+        page = None
+    if not isinstance(page, dict):
+        return [(None, None, UNREADABLE, body)]
+    results = page.get("results")
+    if results is None:
+        return []
+    if not isinstance(results, list):
+        return [(None, None, NO_LIST, body)]
+    return [
+        (at, {answer(key): answer(value) for key, value in entry.items()}, None, None)
+        if isinstance(entry, dict)
+        else (at, None, NO_OBJECT, answer(json_text(entry)))
+        for at, entry in enumerate(results)
     ]
-)
 
 
-def scan_submission_pages(spark: SparkSession, path: str, page_field: str | None = None) -> DataFrame:
-    """One row per submission: (page_file, page_pos, payload), in page then position order.
+def page_submissions(pages: DataFrame, body: str = "body") -> DataFrame:
+    """The other columns of `pages` with `page_pos`, `payload`, `problem` and `content`: one row per entry.
+
+    Submissions have a payload and no problem. Rows with a problem keep the text that could not be used.
+    """
+    ship_package(pages.sparkSession)
+    entries = F.udf(lambda text: page_entries(text), ENTRIES)(F.col(body))
+    return pages.select(*[c for c in pages.columns if c != body], F.inline(entries))
+
+
+def scan_submission_pages(spark: SparkSession, path: str) -> DataFrame:
+    """`page_submissions` of all files under `path`, each one page document; `page_file` is the file's path.
 
-    With ``page_field=None`` every file under `path` is one page document and the file path
-    names the page. With ``page_field`` set, files are JSON Lines bundles of pages and that
-    field of each line names its page. A page without ``results`` adds nothing.
+    Spark skips empty files, so they give no row.
     """
-    schema = PAGE_SCHEMA
-    if page_field:
-        schema = T.StructType([T.StructField(page_field, T.StringType()), *PAGE_SCHEMA.fields])
-        pages = spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
-        pages = pages.withColumn("page_file", F.col(page_field))
-    else:
-        pages = (
-            spark.read.schema(schema)
-            .option("multiLine", "true")
-            .option("recursiveFileLookup", "true")
-            .json(path)
-            .withColumn("page_file", F.col("_metadata.file_path"))
-        )
-    rows = pages.select("page_file", F.posexplode("results").alias("page_pos", "payload"))
-    return rows.select("page_file", F.col("page_pos").cast("int"), "payload").orderBy("page_file", "page_pos")
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    return page_submissions(files.select(F.col("_metadata.file_path").alias("page_file"), F.col("value").alias("body")))

@@ -1,10 +1,8 @@
-"""Downloading receipt photos for deliveries.
+"""Requesting receipt photos from the form server.
 
-`fetch_receipts` downloads every receipt URL of a delivery table in parallel tasks (Arrow
-batches through `mapInPandas`). The transport is a function ``url -> (status, bytes,
-content_type)``; the default one uses HTTP, sends the token only to the configured host and
-times out after 20 seconds. A failure never stops the job: it becomes a row with its status
-and error text.
+Every URL is requested once, in parallel tasks. The transport is a function ``url -> (status, bytes, content_type)``;
+the HTTP one sends the token only to the configured host. A failure never stops the job: it becomes a row of the
+fetch log with its status and error text.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from fieldops.schemas import RECEIPT_FETCH_SCHEMA
 
-FETCH_SCHEMA = "id STRING, url STRING, status INT, content BINARY, mime STRING, error STRING"
-DEFAULT_MIME = "image/jpeg"
+ANSWER_WITHIN = 20.0  # seconds, for the whole request
 IMAGES_AT_ONCE = 16  # held by a task before they go back to Spark
 
 Transport = Callable[[str], tuple[int, bytes | None, str | None]]
 
 
-def http_receipt_transport(token: str | None = None, host: str | None = None, timeout: float = 20.0) -> Transport:
+def http_receipt_transport(token: str | None = None, host: str | None = None, timeout: float = ANSWER_WITHIN) -> Transport:
+    """Plain HTTP requests; no single wait for the server exceeds `timeout` seconds."""
     if token and not host:
         raise ValueError("a token needs the host it may be sent to")
 
@@ -45,36 +45,33 @@ def http_receipt_transport(token: str | None = None, host: str | None = None, ti
     return fetch
 
 
-def fetch_receipts(deliveries: DataFrame, transport: Transport | None = None) -> DataFrame:
-    """id, url, status, content (only for 200), mime (default image/jpeg) and error per receipt."""
-    from fieldops.session import ship_package
+def answer_in_time(transport: Transport, url: str, seconds: float) -> tuple[int, bytes | None, str | None]:
+    """What the transport answers, or a TimeoutError once the whole request has taken `seconds`.
 
-    ship_package(deliveries.sparkSession)
-    urls = deliveries.where(F.length("bon_livraison_url") > 0).select(
-        "id", F.col("bon_livraison_url").alias("url")
-    )
-    fetch = transport
+    A server that sends a few bytes at a time never exceeds a limit on single waits, so the request runs in a thread
+    of its own that is left behind.
+    """
+    outcome: SimpleQueue = SimpleQueue()
 
-    def download(batches):
-        get = fetch or http_receipt_transport()
-        for pdf in (batch[at : at + IMAGES_AT_ONCE] for batch in batches for at in range(0, len(batch), IMAGES_AT_ONCE)):
-            rows = []
-            for key, url in zip(pdf["id"], pdf["url"]):
-                try:
-                    status, content, mime = get(url)
-                    ok = status == 200
-                    rows.append((key, url, status, content if ok else None, mime or DEFAULT_MIME,
-                                 None if ok else f"HTTP {status}"))
-                except Exception as exc:  # a failed download is reported, not raised
-                    rows.append((key, url, None, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["id", "url", "status", "content", "mime", "error"]).astype(
-                {"status": "Int32"}
-            )
-
-    return urls.mapInPandas(download, FETCH_SCHEMA)
-
-
-def request_receipts(urls: DataFrame, first_id: int, transport: Transport | None = None) -> DataFrame:
+    def request() -> None:
+        try:
+            outcome.put((transport(url), None))
+        except Exception as exc:
+            outcome.put((None, exc))
+
+    Thread(target=request, daemon=True).start()
+    try:
+        answer, failure = outcome.get(timeout=seconds)
+    except Empty:
+        raise TimeoutError(f"no complete answer within {seconds:g} seconds") from None
+    if failure:
+        raise failure
+    return answer
+
+
+def request_receipts(
+    urls: DataFrame, first_id: int, transport: Transport | None = None, seconds: float = ANSWER_WITHIN
+) -> DataFrame:
     """Request each `url` once; one row per attempt in the layout of the fetch log, ids from `first_id` on.
 
     Without a transport no request is sent and every attempt has failed.
@@ -88,7 +85,7 @@ def request_receipts(urls: DataFrame, first_id: int, transport: Transport | None
         try:
             if transport is None:
                 raise ConnectionError("no connection was given")
-            status, content, kind = transport(url)
+            status, content, kind = answer_in_time(transport, url, seconds)
             error = None if status == 200 else f"HTTP {status}"
         except Exception as exc:  # a failed download is reported, not raised
             error = f"{type(exc).__name__}: {exc}"

@@ -61,9 +61,14 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(current_version(spark, table_path(data_dir, DELIVERIES)))
 
 
-def read_receipt_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed receipt download attempts."""
-    return spark.read.schema(RECEIPT_FETCH_SCHEMA).parquet(table_path(data_dir, RECEIPT_FETCHES))
+def read_receipt_fetches(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """All receipt download attempts: those of the stored table and those that later runs logged.
+
+    Runs log into folders of their own, either inside the table's folder or under `log_dir`.
+    """
+    table = table_path(data_dir, RECEIPT_FETCHES)
+    paths = [table, log_dir] if log_dir and log_dir != table and files.exists(spark, log_dir) else [table]
+    return spark.read.schema(RECEIPT_FETCH_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def load_collections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Receipt downloads through a fake transport (no server); URLs and bytes are made up."""
+"""Receipt requests through a fake transport (no server); URLs and bytes are made up."""
 
 from __future__ import annotations
 
 import sys
+import time
 
-from pyspark import cloudpickle
 import pytest
+from pyspark import cloudpickle
 
-from fieldops.sources.receipts import fetch_receipts
+from fieldops.sources.receipts import request_receipts
 
 # Python workers cannot import this test module; send the fake transport by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -15,35 +16,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def fake_transport(url):
     if url.endswith("/missing"):
-        return 404, None, "text/html"
+        return 404, b"no such photo", "text/html"
     if url.endswith("/broken"):
-        raise TimeoutError("timed out")
-    if url.endswith("/png"):
-        return 200, b"\x89PNG-made-up", "image/png"
-    return 200, b"\xff\xd8made-up", None
-
-
-def test_fetch_receipts_reports_failures_as_rows(spark):
-    deliveries = spark.createDataFrame(
-        [
-            ("a", "mem://x/ok"),
-            ("b", "mem://x/missing"),
-            ("c", "mem://x/broken"),
-            ("d", "mem://x/png"),
-            ("e", ""),
-            ("f", None),
-        ],
-        "id string, bon_livraison_url string",
-    )
-    rows = {r.id: r for r in fetch_receipts(deliveries, fake_transport).collect()}
-    assert set(rows) == {"a", "b", "c", "d"}
-    assert rows["a"].status == 200 and rows["a"].content == b"\xff\xd8made-up" and rows["a"].mime == "image/jpeg"
-    assert rows["b"].status == 404 and rows["b"].content is None and rows["b"].error == "HTTP 404"
-    assert rows["c"].status is None and "timed out" in rows["c"].error
-    assert rows["d"].mime == "image/png"
+        raise ConnectionError("connection lost")
+    if url.endswith("/slow"):
+        for _ in range(100):  # a server that sends a little at a time
+            time.sleep(0.1)
+    return 200, b"\x89PNG-made-up", "image/png"
+
+
+def test_failures_are_rows(spark):
+    urls = spark.createDataFrame([(f"mem://x/{name}",) for name in ("ok", "missing", "broken", "slow")], "url string")
+    start = time.monotonic()
+    rows = {r.url[8:]: r for r in request_receipts(urls, 7, fake_transport, seconds=1).collect()}
+    assert time.monotonic() - start < 9
+    assert len({r.fetch_id for r in rows.values()}) == 4 and min(r.fetch_id for r in rows.values()) >= 7
+    assert (rows["ok"].http_status, rows["ok"].content, rows["ok"].content_type, rows["ok"].error) == (200, b"\x89PNG-made-up", "image/png", None)
+    assert (rows["missing"].http_status, rows["missing"].content, rows["missing"].error) == (404, None, "HTTP 404")
+    assert rows["broken"].http_status is None and "connection lost" in rows["broken"].error
+    assert rows["slow"].http_status is None and "TimeoutError" in rows["slow"].error
 
 
 @pytest.mark.parametrize("n", [0, 1])
-def test_fetch_receipts_empty_or_single(spark, n):
-    deliveries = spark.createDataFrame([("a", "mem://x/ok")][:n], "id string, bon_livraison_url string")
-    assert fetch_receipts(deliveries, fake_transport).count() == n
+def test_none_or_one(spark, n):
+    assert request_receipts(spark.createDataFrame([("mem://x/ok",)][:n], "url string"), 1, fake_transport).count() == n

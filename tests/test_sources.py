@@ -64,7 +64,7 @@ def test_http_transport_requires_token_and_configured_host():
 
 def test_page_scan_one_page_per_file(spark, scratch):
     _write_chain(scratch, PAGES)
-    rows = scan_submission_pages(spark, scratch).collect()
+    rows = scan_submission_pages(spark, scratch).orderBy("page_file", "page_pos").collect()
     assert len(rows) == 6
     assert [r.page_pos for r in rows if r.page_file.endswith("page-0.json")] == [0, 1]
     assert rows[0].payload["_id"] == "1"
