@@ -3,8 +3,8 @@
 Download attempts may arrive in any order and batching. The per-URL state (attempt count,
 success flag, latest attempt by time then id, first success) is a Structured Streaming
 aggregation held in the state store and checkpointed; every micro-batch writes only the URLs
-it changed, named by batch id (a replayed batch rewrites the same rows). The current table
-takes, per URL, the row of the latest batch.
+it changed (a replayed batch rewrites the same rows), and every few batches the latest row of
+each URL goes into a snapshot. The current table takes, per URL, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -13,11 +13,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldops.schemas import RECEIPT_FETCH_SCHEMA
+from fieldops.streaming.slots import BatchLog
 from fieldops.streaming.sources import stream_table
 
-OUTPUT_COLUMNS = ("url", "attempts", "succeeded", "last_status", "last_attempt", "first_success")
+COMPACT_EVERY = 10
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("attempts", T.LongType()),
+        T.StructField("succeeded", T.BooleanType()),
+        T.StructField("last_status", T.IntegerType()),
+        T.StructField("last_attempt", T.TimestampType()),
+        T.StructField("first_success", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def receipt_status(attempts: DataFrame) -> DataFrame:
@@ -36,16 +49,31 @@ def receipt_status(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("url").agg(F.max_by(F.struct(*STATUS_SCHEMA.names[1:]), "batch_id").alias("s"))
+    return latest.select("url", "s.*")
+
+
+def _log(spark: SparkSession, state_dir: str) -> BatchLog:
+    return BatchLog(spark, os.path.join(state_dir, "updates"), STATUS_SCHEMA, _latest)
+
+
 def run_receipt_status_stream(
-    spark: SparkSession, fetches_path: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    fetches_path: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Consume every download attempt available now into `state_dir` (restartable)."""
     attempts = stream_table(spark, fetches_path, RECEIPT_FETCH_SCHEMA, max_files_per_trigger)
 
+    log = _log(spark, state_dir)
+
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(state_dir, "updates", f"batch_id={batch_id}")
-        )
+        log.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*log.schema.names))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch_id)
 
     query = (
         receipt_status(attempts)
@@ -60,6 +88,4 @@ def run_receipt_status_stream(
 
 def current_receipt_status(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current per-URL state: each URL's row from the latest batch that changed it."""
-    updates = spark.read.parquet(os.path.join(state_dir, "updates"))
-    latest = updates.groupBy("url").agg(F.max_by(F.struct(*OUTPUT_COLUMNS[1:]), "batch_id").alias("s"))
-    return latest.select("url", *[F.col(f"s.{c}").alias(c) for c in OUTPUT_COLUMNS[1:]])
+    return _log(spark, state_dir).read().drop("batch_id")

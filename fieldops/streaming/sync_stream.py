@@ -1,16 +1,12 @@
 """Streaming sync: keep a stored table current as landings arrive.
 
-The table is kept as a *delta log* in a state folder:
+The table is a log of deltas: the starting stored table, then per micro-batch one row per id touched (first and latest
+version). Every few batches a snapshot takes them in (see ``streaming.slots``), cut into parts by a hash of the id.
 
-* ``base``: the starting stored table as a delta (written once),
-* ``deltas/batch_id=<n>``: per micro-batch, one row per id touched (first and latest version),
-* ``snapshots/upto=<n>``: every few batches, the combined state up to batch n.
-
-Each micro-batch writes only its own delta, named by batch id with overwrite, so a batch
-replayed after a failure rewrites the same content; the merge (see ``operators.merge``) is
-commutative and idempotent, so order, replays and restarts cannot change the result and no
-landing is dropped for lateness. Progress lives in the query's checkpoint folder. The current
-table is the latest snapshot combined with the later deltas.
+Each micro-batch writes only its own delta. A batch replayed after a failure rewrites the same content; the merge (see
+``operators.merge``) is commutative and idempotent, so order, replays and restarts cannot change the result and no
+landing is dropped for lateness. Progress lives in the query's checkpoint folder. The state folder holds about two
+copies of the table and a fixed number of deltas however long the stream runs.
 """
 
 from __future__ import annotations
@@ -34,78 +30,32 @@ from fieldops.operators.merge import (
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries
 from fieldops.plans.sync import LANDING_COLUMNS, keyless
 from fieldops.schemas import LANDING_SCHEMA
-from fieldops.sources import files
+from fieldops.streaming.slots import BatchLog, Slots
 from fieldops.streaming.sources import stream_table
 
 COMPACT_EVERY = 10
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, path)
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, os.path.join(path, "_SUCCESS"))
-
-
-def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """(number, path) of sub-folders named `<prefix><number>` holding a complete write."""
-    out = []
-    for name in files.children(spark, path):
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            child = os.path.join(path, name)
-            if _complete(spark, child):
-                out.append((int(name[len(prefix):]), child))
-    return sorted(out)
-
-
 class DeltaLogTable:
-    """A stored table kept as a base, per-batch deltas and periodic snapshots."""
+    """A stored table kept as a log of deltas, and the landings without a key beside it."""
 
     def __init__(self, spark: SparkSession, state_dir: str, spec: MergeSpec):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.spec = spec
-
-    @property
-    def base_path(self) -> str:
-        return os.path.join(self.state_dir, "base")
-
-    def delta_path(self, batch_id: int) -> str:
-        return os.path.join(self.state_dir, "deltas", f"batch_id={batch_id}")
+        self.spark, self.state_dir, self.spec = spark, state_dir, spec
+        schema = stored_delta(spark.createDataFrame([], spec.schema), spec).schema
+        self.deltas = BatchLog(spark, os.path.join(state_dir, "table"), schema, combine, "id")
+        self.quarantine = BatchLog(spark, os.path.join(state_dir, "quarantine"), LANDING_SCHEMA)
 
     def init_base(self, stored: DataFrame) -> None:
-        if not _complete(self.spark, self.base_path):
-            stored_delta(stored, self.spec).write.mode("overwrite").parquet(self.base_path)
-
-    def write_delta(self, batch_id: int, delta: DataFrame) -> None:
-        delta.write.mode("overwrite").parquet(self.delta_path(batch_id))
+        if not self.deltas.snapshots.held():
+            self.deltas.write_snapshot(-1, stored_delta(stored, self.spec))
 
     def state(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """The combined delta of the table, optionally only up to batch `upto` and only for the
-        ids in `ids` (those rows are selected before the per-id shuffle)."""
-        snapshots = [s for s in _children(self.spark, os.path.join(self.state_dir, "snapshots"), "upto=")
-                     if upto is None or s[0] <= upto]
-        if snapshots:
-            start, path = snapshots[-1]
-        else:
-            start, path = -1, self.base_path
-        union = self.spark.read.parquet(path)
-        deltas_dir = os.path.join(self.state_dir, "deltas")
-        if _exists(self.spark, deltas_dir):
-            # One scan of all batch deltas; the batch range prunes partitions (batch_id=<n>).
-            batch = F.col("batch_id")
-            wanted = batch > start if upto is None else (batch > start) & (batch <= upto)
-            deltas = self.spark.read.parquet(deltas_dir).where(wanted).drop("batch_id")
-            union = union.unionByName(deltas)
-        if ids is not None:
-            union = union.join(ids, "id", "left_semi")
-        return combine(union)
+        """The combined delta of the table, optionally only up to batch `upto` and only for the ids in `ids`."""
+        return self.deltas.read(upto, ids)
 
     def compact(self, upto: int) -> None:
-        path = os.path.join(self.state_dir, "snapshots", f"upto={upto}")
-        if not _complete(self.spark, path):
-            self.state(upto).write.mode("overwrite").parquet(path)
+        self.quarantine.compact(upto)
+        self.deltas.compact(upto)
 
     def table(self) -> DataFrame:
         return materialise(self.state(), self.spec)
@@ -133,15 +83,13 @@ def run_sync_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice: quarantine and delta
         try:
-            keyless(batch).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(
-                os.path.join(state_dir, "quarantine", f"batch_id={batch_id}")
-            )
             normalised = normalise(batch, keep=("fetched_at",)).where(F.col("id").isNotNull())
-            log.write_delta(batch_id, landing_delta(normalised, spec))
+            log.quarantine.write(batch_id, keyless(batch).select(*LANDING_COLUMNS))
+            delta = log.deltas.write(batch_id, landing_delta(normalised, spec))
         finally:
             batch.unpersist()
         if on_batch is not None:
-            on_batch(log, batch_id, log.spark.read.parquet(log.delta_path(batch_id)))
+            on_batch(log, batch_id, delta)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             log.compact(batch_id)
 
@@ -169,7 +117,7 @@ def additive_report(
     keys: list[str],
     measures: list[str],
 ) -> Callable[[DeltaLogTable, int, DataFrame], None]:
-    """A per-batch hook keeping `reports/<name>/sums` current by retraction.
+    """A per-batch hook keeping the sums of report `name` current by retraction.
 
     `contributions(table)` gives, per table row, the report keys and additive measures (sums
     and counts). After each batch only the ids it touched are re-read: their previous rows'
@@ -182,10 +130,10 @@ def additive_report(
         return rows.select(*keys, *[(F.col(m) * sign).alias(m) for m in measures])
 
     def hook(log: DeltaLogTable, batch_id: int, delta: DataFrame) -> None:
-        root = os.path.join(log.state_dir, "reports", name, "sums")
-        previous = [v for v in _children(log.spark, root, "batch_id=") if v[0] < batch_id]
+        kept = report_sums(log.spark, log.state_dir, name)
+        previous = {number: path for number, path in kept.held().items() if number < batch_id}
         if previous:
-            before_sums = log.spark.read.parquet(previous[-1][1])
+            before_sums = log.spark.read.parquet(previous[max(previous)])
             touched = delta.select("id").distinct()
             before = log.state(upto=batch_id - 1, ids=touched)
             after = combine(before.unionByName(delta))
@@ -198,11 +146,16 @@ def additive_report(
         parts = change if before_sums is None else before_sums.unionByName(change)
         sums = parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
         sums = sums.where(F.greatest(*[F.col(m) != 0 for m in measures]))
-        sums.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+        kept.write(batch_id, sums, lambda number: number < max(previous, default=batch_id))
 
     return hook
 
 
+def report_sums(spark: SparkSession, state_dir: str, name: str) -> Slots:
+    """Where a stream keeps the sums of report `name`: those of the latest batch and of the one before."""
+    return Slots(spark, os.path.join(state_dir, "reports", name))
+
+
 def latest_sums(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    versions = _children(spark, os.path.join(state_dir, "reports", name, "sums"), "batch_id=")
-    return spark.read.parquet(versions[-1][1]) if versions else None
+    held = report_sums(spark, state_dir, name).held()
+    return spark.read.parquet(held[max(held)]) if held else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldops import jobs
 from fieldops.operators import delivery_reports as dr
@@ -12,6 +13,7 @@ from fieldops.operators.merge import COLLECTION_MERGE, DELIVERY_MERGE, merge
 from fieldops.operators.normalize import normalize_collections, normalize_deliveries
 from fieldops.sources import tables
 from fieldops.streaming import receipt_stream, sync_stream
+from fieldops.streaming.slots import BatchLog
 
 
 def _rows(df):
@@ -39,7 +41,6 @@ def test_stream_sync_equals_batch_over_batches_and_restart(spark, sf_dir, scratc
     for name in files[2:]:
         os.link(os.path.join(staged, name), os.path.join(landing_dir, name))
     log = sync_stream.collection_stream_sync(spark, landing_dir, stored, state, max_files_per_trigger=1, compact_every=2)
-    assert len(os.listdir(os.path.join(state, "deltas"))) == len(files)
     normalised = normalize_collections(tables.read_collection_landings(spark, sf_dir), keep=("fetched_at",))
     assert _rows(log.table()) == _rows(merge(stored, normalised, COLLECTION_MERGE))
     again = sync_stream.collection_stream_sync(spark, landing_dir, stored, state, max_files_per_trigger=1)
@@ -123,3 +124,50 @@ def test_stream_reports_by_retraction_over_many_batches(spark, sf_dir, scratch):
         normalised = normalise(spark.read.parquet(source), keep=("fetched_at",))
         merged = merge(stored, normalised, spec)
         assert _rows(finish(sync_stream.latest_sums(spark, state, "r"))) == _rows(batch_report(merged))
+
+
+def test_many_small_batches_leave_a_fixed_number_of_folders(spark, sf_dir, scratch):
+    """Thirty batches, with restarts: the folders stop growing, and the table equals the batch sync."""
+    source = tables.table_path(sf_dir, tables.COLLECTION_LANDINGS)
+    staged, landing_dir, state = (os.path.join(scratch, name) for name in ("staged", "landing", "state"))
+    landings = spark.read.parquet(source).where("landing_id % 3 = 0")
+    landings.repartitionByRange(30, "landing_id").write.parquet(staged)
+    names = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.makedirs(landing_dir)
+    stored = tables.read_collections(spark, sf_dir)
+    hook = sync_stream.additive_report("daily", jobs._daily_contributions, ["date_collecte"], ["pneus", "rounds"])
+    folders = []
+    for start in range(0, 30, 10):
+        for name in names[start : start + 10]:
+            os.link(os.path.join(staged, name), os.path.join(landing_dir, name))
+        log = sync_stream.collection_stream_sync(spark, landing_dir, stored, state, max_files_per_trigger=1, compact_every=3, on_batch=hook)
+        kept = [os.path.join(state, kind) for kind in ("table/batches", "table/snapshots", "quarantine/batches", "quarantine/snapshots", "reports/daily")]
+        folders.append([len(os.listdir(path)) for path in kept])
+    assert len(names) == 30 and folders[0] == folders[1] == folders[2]
+    assert folders[0][1] == 2 and folders[0][0] <= 7
+    merged = merge(stored, normalize_collections(landings, keep=("fetched_at",)), COLLECTION_MERGE)
+    assert _rows(log.table()) == _rows(merged)
+    assert _rows(jobs._daily_from_sums(sync_stream.latest_sums(spark, state, "daily"))) == _rows(jobs.daily_totals(merged))
+    keyless = landings.where("payload['_id'] is null and payload['_uuid'] is null").select("landing_id")
+    assert _rows(log.quarantine.read().select("landing_id")) == _rows(keyless)
+
+    # A batch that touches one id reads one part of the snapshot.
+    one = merged.where("id != ''").agg(F.min("id").alias("id"))
+    plan = spark._jvm.PythonSQLUtils.explainString(log.state(ids=one)._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(part" in plan and len(log.state(ids=one).collect()) == 1
+
+
+def test_repeated_batch_finds_the_state_before_it(spark, scratch):
+    """A batch that is replayed after its snapshot was written changes nothing."""
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    log = BatchLog(spark, scratch, schema, lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")), "id", parts=3)
+    for batch in range(9):
+        rows = spark.createDataFrame([("a", batch), (str(batch), 1)], schema)
+        for _ in range(2):
+            log.write(batch, rows)
+            if batch % 4 == 0:
+                log.compact(batch)
+            if batch > 4:
+                assert dict(log.read(batch - 1).collect())["a"] == batch - 1
+    assert dict(log.read().collect()) == {"a": 8} | {str(i): 1 for i in range(9)}
+    assert dict(log.read(keys=spark.createDataFrame([("3",)], "id string")).collect()) == {"3": 1}
