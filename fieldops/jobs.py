@@ -17,9 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.operators import analytics
+from fieldops.operators import analytics, forecast
 from fieldops.operators import collection_reports as cr
-from fieldops.operators import normalize, notes, quality, receipts
+from fieldops.operators import normalize, notes, quality, receipts, tracing
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
@@ -485,6 +485,16 @@ def approx_distinct_quartiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_quartiers(tables.read_collections(spark, data_dir))
 
 
+def tyre_storage_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long collected tyres lie in each department before they are delivered, oldest first, per month."""
+    return tracing.storage_time(tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir))
+
+
+def weekly_tyre_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tyres each department will collect in the next four weeks, and how the forecast did in the last eight."""
+    return forecast.weekly_forecast(tables.read_collections(spark, data_dir))
+
+
 # Landing quality ---------------------------------------------------------------------------
 
 _FORMS = (
@@ -529,6 +539,17 @@ def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_forms(spark, data_dir, quality.sync_run_summary)
 
 
+def split_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions of both forms that entered under several ids, each with the id to keep."""
+    return _both_forms(spark, data_dir, tracing.split_submissions)
+
+
+def collection_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing changed which column of which collection, from what to what."""
+    landings = normalize.normalize_collections(tables.read_collection_landings(spark, data_dir), keep=("fetched_at",))
+    return tracing.edit_log(landings, tables.read_collections(spark, data_dir))
+
+
 # Streaming ---------------------------------------------------------------------------------
 
 

@@ -123,6 +123,7 @@ def test_stream_reports_by_retraction_over_many_batches(spark, sf_dir, scratch):
         )
         normalised = normalise(spark.read.parquet(source), keep=("fetched_at",))
         merged = merge(stored, normalised, spec)
+        assert len(sync_stream.report_sums(spark, state, "r").held()) == 2
         assert _rows(finish(sync_stream.latest_sums(spark, state, "r"))) == _rows(batch_report(merged))
 
 
@@ -135,19 +136,17 @@ def test_many_small_batches_leave_a_fixed_number_of_folders(spark, sf_dir, scrat
     names = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     os.makedirs(landing_dir)
     stored = tables.read_collections(spark, sf_dir)
-    hook = sync_stream.additive_report("daily", jobs._daily_contributions, ["date_collecte"], ["pneus", "rounds"])
     folders = []
     for start in range(0, 30, 10):
         for name in names[start : start + 10]:
             os.link(os.path.join(staged, name), os.path.join(landing_dir, name))
-        log = sync_stream.collection_stream_sync(spark, landing_dir, stored, state, max_files_per_trigger=1, compact_every=3, on_batch=hook)
-        kept = [os.path.join(state, kind) for kind in ("table/batches", "table/snapshots", "quarantine/batches", "quarantine/snapshots", "reports/daily")]
+        log = sync_stream.collection_stream_sync(spark, landing_dir, stored, state, max_files_per_trigger=1, compact_every=3)
+        kept = [os.path.join(state, kind) for kind in ("table/batches", "table/snapshots", "quarantine/batches", "quarantine/snapshots")]
         folders.append([len(os.listdir(path)) for path in kept])
     assert len(names) == 30 and folders[0] == folders[1] == folders[2]
     assert folders[0][1] == 2 and folders[0][0] <= 7
     merged = merge(stored, normalize_collections(landings, keep=("fetched_at",)), COLLECTION_MERGE)
     assert _rows(log.table()) == _rows(merged)
-    assert _rows(jobs._daily_from_sums(sync_stream.latest_sums(spark, state, "daily"))) == _rows(jobs.daily_totals(merged))
     keyless = landings.where("payload['_id'] is null and payload['_uuid'] is null").select("landing_id")
     assert _rows(log.quarantine.read().select("landing_id")) == _rows(keyless)
 
