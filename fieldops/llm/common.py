@@ -47,18 +47,21 @@ def per_text(function: Callable[[bytes], tuple], **fields: str) -> Callable[[Col
 _ready: dict[str, object] = {}
 
 
-def _once(key: str, shared: Broadcast, build: Callable) -> object:
+def _once(key: str, shared: Broadcast, build: Callable, keep: int) -> object:
     if key not in _ready:
-        while len(_ready) >= 4:  # workers outlive jobs: keep the latest few
+        while len(_ready) >= keep:  # workers outlive jobs: keep the latest few
             _ready.pop(next(iter(_ready)))
         _ready[key] = build(shared.value)
     return _ready[key]
 
 
-def once_per_worker(shared: Broadcast, build: Callable) -> Callable[[], object]:
-    """A function for tasks that returns `build(shared.value)`, built once in each worker process."""
+def once_per_worker(shared: Broadcast, build: Callable, keep: int = 4) -> Callable[[], object]:
+    """A function for tasks that returns `build(shared.value)`, built once in each worker process.
+
+    A worker holds the latest `keep` such values, which must be at least as many as one job takes turns with.
+    """
     key = uuid.uuid4().hex
-    return lambda: _once(key, shared, build)
+    return lambda: _once(key, shared, build, keep)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -71,7 +71,8 @@ def passage_finder(
     rows with a null id count for hits and not among items. Those of fewer than `least` words are left out.
 
     The benchmark is cut into parts of about `words_per_part` words. Each part is one broadcast automaton
-    of bounded size, so a usual benchmark needs one scan of the texts and a huge one needs several.
+    of bounded size, so a usual benchmark needs one scan of the texts and a huge one needs several. Every worker
+    builds each of them once and keeps all.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("binary").alias("text"))
     items = items.where("text is not null").distinct()
@@ -82,7 +83,7 @@ def passage_finder(
     for part in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == part).collect()
         shared = spark.sparkContext.broadcast([(row.item, bytes(row.text)) for row in rows])
-        automaton = once_per_worker(shared, lambda items: build_automaton(items, window, least))
+        automaton = once_per_worker(shared, lambda items: build_automaton(items, window, least), keep=max(4, n))
         finders.append(
             per_text(
                 lambda text, automaton=automaton: scan(text, *automaton()),

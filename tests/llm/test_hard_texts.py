@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from fieldops.llm import pii, secret_scan, toxicity
+from fieldops.llm import decontaminate, pii, secret_scan, toxicity
 
 
 def luhn(digits: str) -> bool:
@@ -42,6 +42,59 @@ def test_personal_data_on_random_texts():
         assert sorted(pii.find_plain(text)) == plain_personal_data(text), text
 
 
+def plain_hits(text: str, items: dict[str, str], window: int) -> tuple[list[tuple[int, int]], list[str]]:
+    """Hit words and items by comparing every run of words with every window."""
+
+    def words(value: str) -> list[tuple[str, int, int]]:
+        lower = "".join(c.lower() if c.isascii() else c for c in value)
+        return [(m.group(), *m.span()) for m in re.finditer("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower)]
+
+    found, hit, named = words(text), set(), set()
+    for item, passage in items.items():
+        own = [word for word, _, _ in words(passage)]
+        size = min(window, len(own))
+        for at in range(len(own) - size + 1 if own else 0):
+            for start in range(len(found) - size + 1):
+                if [word for word, _, _ in found[start : start + size]] == own[at : at + size]:
+                    hit |= set(range(start, start + size))
+                    named.add(item)
+    return [found[i][1:] for i in sorted(hit)], sorted(named)
+
+
+@pytest.mark.parametrize("words_per_part", [200_000, 30])
+def test_benchmark_passages_equal_brute_force(spark, tmp_path, words_per_part):
+    """Also with a benchmark of many parts, whose automata are built once in every worker."""
+    pick = random.Random(9)
+
+    def passage(most: int) -> str:
+        return "".join(pick.choice(["a", "B", "é", "7", "cc"]) + pick.choice([" ", "\n", ", ", "_", "-", " "]) for _ in range(pick.randint(0, most)))
+
+    items = {f"i{i}": passage(9) for i in range(150)}
+    texts = {i: passage(40) for i in range(60)} | {60: None, 61: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(items.items()) + [("none", None)], "item_id string, text string")
+    build, log = decontaminate.build_automaton, str(tmp_path / "builds")
+
+    def counted(*args):
+        with open(log, "a") as f:
+            f.write("x")
+        return build(*args)
+
+    decontaminate.build_automaton = counted
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        find = decontaminate.passage_finder(benchmark, window=4, words_per_part=words_per_part)
+        found = {r.doc_id: r.found for r in docs.select("doc_id", find(docs.text).alias("found")).collect()}
+    finally:
+        decontaminate.build_automaton = build
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    parts = 1 + sum(len(text.encode()) for text in items.values()) // (6 * words_per_part)
+    assert (tmp_path / "builds").stat().st_size == parts and (parts > 4) == (words_per_part < 100)
+    for key, text in texts.items():
+        spans, named = plain_hits(text or "", items, 4)
+        assert (list(zip(found[key].starts, found[key].ends)), found[key]["items"]) == (spans, named)
+
+
 def plain_secrets(text: str) -> list[tuple[str, int, int]]:
     found = []
     assign = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
