@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldops.operators import analytics, forecast
 from fieldops.operators import collection_reports as cr
-from fieldops.operators import normalize, notes, quality, receipts, tracing
+from fieldops.operators import normalize, notes, planning, quality, receipts, tracing
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
@@ -495,6 +495,16 @@ def weekly_tyre_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.weekly_forecast(tables.read_collections(spark, data_dir))
 
 
+def trucks_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: trucks at the plant, the most at one time, when and for how long."""
+    return planning.trucks_on_site(tables.read_deliveries(spark, data_dir))
+
+
+def suspect_tyre_counts(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Rounds whose tyre count looks mistyped, with their department's monthly total with and without them."""
+    return planning.suspect_tyre_counts(tables.read_collections(spark, data_dir), factor)
+
+
 # Landing quality ---------------------------------------------------------------------------
 
 _FORMS = (
