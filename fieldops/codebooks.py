@@ -117,11 +117,6 @@ def literal_map(mapping: dict) -> Column:
     return F.create_map(*items)
 
 
-def decode(code: Column, mapping: dict) -> Column:
-    """Label of a code; unknown codes pass through unchanged, null stays null."""
-    return F.coalesce(F.try_element_at(literal_map(mapping), code), code)
-
-
 def fill_coefficient(label: Column) -> Column:
     """Loaded fraction of a fill label, null for labels outside the code list."""
     return F.try_element_at(literal_map(FILL_COEFFICIENTS), label)

@@ -52,9 +52,6 @@ class Stages:
                 df = df.withColumns(level)
         return df
 
-    def intermediate(self) -> list[str]:
-        return [n for n in self.names if n.startswith("_")]
-
 
 def answer(st: Stages, key: str, payload: str = "payload") -> str:
     """Stage 0: the raw answer under `key` (null when absent or JSON null)."""
