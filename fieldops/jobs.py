@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from fieldops.operators import analytics, forecast
 from fieldops.operators import collection_reports as cr
-from fieldops.operators import normalize, notes, planning, quality, receipts, tracing
+from fieldops.operators import normalize, notes, planning, quality, receipts, restatements, site_plan, tracing
 from fieldops.operators import delivery_reports as dr
 from fieldops.operators.common import date_bounds, filter_options
 from fieldops.operators.filters import filter_collections, filter_deliveries
-from fieldops.plans import export, refresh, reports, sync
+from fieldops.plans import export, listings, refresh, reports, sync
+from fieldops.plans import receipt_archive as archives
 from fieldops.schemas import COLLECTION_SCHEMA, DELIVERY_SCHEMA, FEED_PAGE_SCHEMA, RECEIPT_FETCH_SCHEMA
 from fieldops.session import run_folder
 from fieldops.sources import pages, tables
@@ -361,6 +362,15 @@ def receipt_backlog(spark: SparkSession, data_dir: str, log_dir: str | None = No
     return receipts.receipt_backlog(tables.read_deliveries(spark, data_dir), tables.read_receipt_fetches(spark, data_dir, log_dir))
 
 
+def receipt_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, archive_bytes: int = 1 << 30
+) -> DataFrame:
+    """Pack every receipt photo fetched so far into ZIP archives of about `archive_bytes`; returns the index by delivery."""
+    out = out_dir or run_folder(spark, "receipt_archive")
+    fetches = tables.read_receipt_fetches(spark, data_dir, log_dir)
+    return archives.pack_receipts(tables.read_deliveries(spark, data_dir), fetches, out, archive_bytes)
+
+
 def delivery_notes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One print-ready note record per stored delivery."""
     return notes.delivery_notes(tables.read_deliveries(spark, data_dir), as_of or today_utc())
@@ -405,6 +415,21 @@ def delivery_csv_export(
     return export.read_csv_export(spark, path, rows.schema)
 
 
+def monthly_listing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the detail listings of both forms as one CSV file per month and place; returns the files."""
+    out = out_dir or run_folder(spark, "monthly_listing_files")
+    collections, deliveries = tables.read_collections(spark, data_dir), tables.read_deliveries(spark, data_dir)
+    rounds = listings.monthly_listing_files(
+        collections, cr.collection_detail(collections), cr.DETAIL_DISPLAY_NAMES,
+        "collectes", "date_collecte", "departement", "pneus_collectes", out,
+    )
+    trips = listings.monthly_listing_files(
+        deliveries, dr.delivery_detail(deliveries), dr.DETAIL_DISPLAY_NAMES,
+        "livraisons", "date_livraison", "provenance", "nombre_pneus", out,
+    )
+    return rounds.unionByName(trips)
+
+
 # Analyses ----------------------------------------------------------------------------------
 
 
@@ -505,6 +530,11 @@ def suspect_tyre_counts(spark: SparkSession, data_dir: str, factor: float = 10)
     return planning.suspect_tyre_counts(tables.read_collections(spark, data_dir), factor)
 
 
+def transit_site_plan(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Where each department's k transit sites should lie so that its tyres travel as little as possible."""
+    return site_plan.transit_site_plan(tables.read_collections(spark, data_dir), k)
+
+
 # Landing quality ---------------------------------------------------------------------------
 
 _FORMS = (
@@ -560,6 +590,14 @@ def collection_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.edit_log(landings, tables.read_collections(spark, data_dir))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's submissions and tyres of both forms changed from month end to month end."""
+    collections = normalize.normalize_collections(tables.read_collection_landings(spark, data_dir), keep=("fetched_at",))
+    deliveries = normalize.normalize_deliveries(tables.read_delivery_landings(spark, data_dir), keep=("fetched_at",))
+    found = restatements.monthly_restatements(collections, "collectes", "date_collecte", "pneus_collectes")
+    return found.unionByName(restatements.monthly_restatements(deliveries, "livraisons", "date_livraison", "nombre_pneus"))
+
+
 # Streaming ---------------------------------------------------------------------------------
 
 
