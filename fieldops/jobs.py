@@ -40,6 +40,16 @@ def _deliveries(spark, data_dir, start=None, end=None, origin=None, vehicle=None
     return filter_deliveries(tables.read_deliveries(spark, data_dir), start, end, origin, vehicle)
 
 
+def loaded_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored collection table with each round's treatment rate, for analyses of one's own."""
+    return tables.load_collections(spark, data_dir)
+
+
+def loaded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored delivery table, missing tonnage as 0, for analyses of one's own."""
+    return tables.load_deliveries(spark, data_dir)
+
+
 # Collection report -------------------------------------------------------------------------
 
 

@@ -129,7 +129,15 @@ def read_stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -
         raise
 
 
-# Check SQL (DuckDB dialect) of the conformed current tables, used by the tests.
+# Check SQL (DuckDB dialect) of the loaded and the conformed current tables, used by the tests.
+LOADED_COLLECTIONS_SQL = """
+SELECT *, CASE WHEN points_visites > 0 THEN round_even(points_traites::DOUBLE / points_visites * 100, 1)
+          ELSE 0.0 END AS taux_traitement
+FROM collectes
+"""
+
+LOADED_DELIVERIES_SQL = "SELECT * REPLACE (COALESCE(tonnage, 0) AS tonnage) FROM livraisons_ctt"
+
 COLLECTION_CONFORM_SQL = """
 SELECT * REPLACE (COALESCE(points_visites, 0) AS points_visites, COALESCE(points_traites, 0) AS points_traites,
                   COALESCE(pneus_collectes, 0) AS pneus_collectes)

@@ -30,6 +30,13 @@ def test_written_output_matches_sql(spark, data_root, folder, job, sql, scratch)
     assert_same(job(spark, data_dir, out_dir=os.path.join(scratch, "out")), data_dir, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loaded_tables_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(jobs.loaded_collections(spark, data_dir), data_dir, tables.LOADED_COLLECTIONS_SQL)
+    assert_same(jobs.loaded_deliveries(spark, data_dir), data_dir, tables.LOADED_DELIVERIES_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_receipt_lookup_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
