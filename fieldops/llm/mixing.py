@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.common import pick_rows
@@ -11,6 +11,20 @@ from fieldops.session import stored
 # Characters that prose hardly uses; their share lowers a document's quality weight.
 JUNK = "0123456789#$%&*|<>{}[]=+~^_\\/@"
 WORD = r"[^\x20\x09-\x0D]+"
+# What prose has in few of its words: capitals in a row, signs in a row, signs that stand alone, and a word that follows itself.
+NOISE = r"\p{Lu}{2,}|[\p{P}\p{S}]{2,}| [\p{P}\p{S}] | (\S+)(?= \1 )"
+LEAST_QUALITY = 0.05
+
+
+def prose_quality(text: Column) -> Column:
+    """How much a text reads like prose, from `LEAST_QUALITY` to 1, in any language.
+
+    The share of ordinary characters times the share of words without noise. Tables, code, shouting, garbled and stuttered words
+    score low; a few abbreviations or figures cost little. An empty text has 1.
+    """
+    ordinary = F.length(F.translate(text, JUNK, "")) / F.length(text)
+    noise = F.regexp_count(text, F.lit(NOISE)) / F.greatest(F.regexp_count(text, F.lit(WORD)), F.lit(1))
+    return F.when(F.length(text) == 0, 1.0).otherwise(F.greatest(F.lit(LEAST_QUALITY), ordinary * (1 - F.least(noise, F.lit(1.0)))))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: int = 3) -> DataFrame:
@@ -49,7 +63,7 @@ def mix_sources(
 
     `taken` is the number of words the mix takes from the document, repeats counted: `copies` times its
     size. Each source is first taken whole as often as its target allows. The rest is filled by
-    Efraimidis-Spirakis sampling: documents in order of -ln(u) / quality, until their sizes reach the
+    Efraimidis-Spirakis sampling: documents in order of -ln(u) / `prose_quality`, until their sizes reach the
     budget; the last one is in if at least half of it fits. `u` comes from a hash of id and text, so reruns agree.
 
     Running sums go over `bins` ranges of keys per source first and within each range after that, so a
@@ -58,13 +72,12 @@ def mix_sources(
     """
     text = F.coalesce(text_column, F.lit(""))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), text), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    quality = F.greatest(F.lit(0.1), F.length(F.translate(text, JUNK, "")) / F.greatest(F.length(text), F.lit(1)))
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).alias("source"),
         F.xxhash64(text_column).alias("text_hash"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (-F.log(uniform) / quality).alias("key"),
+        (-F.log(uniform) / prose_quality(text)).alias("key"),
     )
     rows = stored(rows.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * bins)), "mixing")
     binned = stored(rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")), "mixing")
