@@ -94,7 +94,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 4, blocks: int =
     keys = fingerprints.select("f", F.posexplode(F.array(*[F.col("f").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "shared"))
     group = ["choice", "shared"]
     sizes = keys.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(sizes, group), "simhash")
+    # Spark takes `keys` for about as small as the fingerprints and would broadcast all their choices.
+    members = stored(keys.hint("merge").join(sizes, group), "simhash")
 
     lists = members.where(F.col("n") <= crowd).groupBy(group).agg(F.collect_list("f").alias("fs"))
     pairs = lists.select("fs", F.explode("fs").alias("a")).select(
