@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import accumulate, combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -102,13 +102,16 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 4, blocks: int =
         "a", F.explode(F.filter("fs", lambda b: (b > F.col("a")) & (F.bit_count(b.bitwiseXOR(F.col("a"))) <= max_bits))).alias("b")
     )
 
-    ball = members.where(F.col("n") > crowd).select("f").distinct().select("f", F.col("f").alias("mid"), F.lit(0).alias("bit"))
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: few bytes, much work
+    crowded = members.where(F.col("n") > crowd).select("f").repartition(tasks, "f").distinct()
+    ball = crowded.select("f", F.col("f").alias("mid"), F.lit(0).alias("bit"))
     flip = F.when(F.col("bit") < 64, F.expr("shiftleft(1L, bit)")).otherwise(0)  # bit 64 stands for no change
     for _ in range(max_bits // 2):
         ball = ball.select("f", "mid", F.explode(F.sequence("bit", F.lit(64))).alias("bit"))
         ball = ball.select("f", F.col("mid").bitwiseXOR(flip).alias("mid"), "bit")
-    centres = ball.groupBy("mid").agg(F.min("f").alias("a"), F.max("f").alias("z")).where("a < z").select("mid", "a")
-    stars = ball.join(centres, "mid").where("a < f").select("a", F.col("f").alias("b"))
+    # Not a join: Spark takes `ball` for as small as the members it comes from, and would broadcast it. A midpoint
+    # has few fingerprints within reach (2,081 for 2 bits), so its window stays small.
+    stars = ball.select(F.min("f").over(Window.partitionBy("mid")).alias("a"), F.col("f").alias("b")).where("a < b")
     return pairs.union(stars).distinct()
 
 
